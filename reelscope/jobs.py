@@ -8,6 +8,8 @@ a table write it under ``out_dir`` (by default a fresh folder in the shared
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans import reports
@@ -235,3 +237,130 @@ def user_rating_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800)
     """Sessions of rating activity per user, split at gaps longer than ``gap`` seconds."""
     from reelscope.plans import history
     return history.user_rating_sessions(_ratings(spark, tables_dir), gap=gap)
+
+
+# --- landing-area loads ---------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "export_lines")
+
+
+def load_movie_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed catalogue rows from the landing CSV files; bad lines go to quarantine."""
+    from reelscope.sinks.versioned import TableSet
+    from reelscope.sources.landing import load_movie_lines
+    loaded = load_movie_lines(_lines(spark, tables_dir))
+    tables = TableSet(spark, out_dir or work_path(spark, "load_movie_export"))
+    tables.commit(replace={"movies": loaded.rows, "quarantine": loaded.quarantine})
+    return tables.read("movies")
+
+
+def load_rating_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rating rows from the landing CSV files; bad lines go to quarantine."""
+    from reelscope.sinks.versioned import TableSet
+    from reelscope.sources.landing import load_rating_lines
+    loaded = load_rating_lines(_lines(spark, tables_dir))
+    tables = TableSet(spark, out_dir or work_path(spark, "load_rating_export"))
+    tables.commit(replace={"ratings": loaded.rows, "quarantine": loaded.quarantine})
+    return tables.read("ratings")
+
+
+def incremental_export_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            drops: list[str] | None = None) -> DataFrame:
+    """Load pending rating drops, each file path once, and return the loaded table.
+
+    Rerunning with the same ``out_dir`` skips every path already loaded.
+    """
+    from reelscope.plans.loading import LOADED_COLUMNS, incremental_rating_load
+    from reelscope.sinks.versioned import TableSet
+    tables = TableSet(spark, out_dir or work_path(spark, "incremental_export_load"))
+    incremental_rating_load(_lines(spark, tables_dir), tables, drops)
+    loaded = tables.read("ratings")
+    if loaded is None:
+        return spark.createDataFrame([], "file string, line_no bigint, userId bigint, movieId bigint, "
+                                         "rating string, timestamp bigint")
+    return loaded.select(*LOADED_COLUMNS)
+
+
+def latest_movie_catalogue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue merged with every loaded catalogue drop, written as a new table version."""
+    from reelscope.plans.loading import latest_movie_catalogue as merge
+    from reelscope.sinks.versioned import TableSet
+    from reelscope.sources.landing import load_movie_lines
+    merged = merge(_movies(spark, tables_dir), load_movie_lines(_lines(spark, tables_dir)).rows)
+    tables = TableSet(spark, out_dir or work_path(spark, "latest_movie_catalogue"))
+    tables.commit(replace={"movies": merged})
+    return tables.read("movies")
+
+
+# --- publishing -----------------------------------------------------------
+
+# Run time stamped on published rows when the caller gives none.
+DEFAULT_RUN_TIME = _dt.datetime(2026, 12, 1, tzinfo=_dt.timezone.utc)
+
+
+def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {report: read_table(spark, tables_dir, f"stored_{report}")
+            for report in ("best_rated", "tag_average", "most_rated")}
+
+
+def _publish_one(spark, tables_dir, report, out_dir, now, batch_fn):
+    from reelscope.plans import publishing
+    from reelscope.sinks.versioned import TableSet
+    tables = TableSet(spark, out_dir or work_path(spark, f"publish_{report}"))
+    after = publishing.publish(tables, _stored(spark, tables_dir), {report: batch_fn()}, now)
+    return after[publishing.TABLES[report]]
+
+
+def publish_best_rated(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
+                       k: int = reports.DEFAULT_K, now: _dt.datetime = DEFAULT_RUN_TIME,
+                       out_dir: str | None = None) -> DataFrame:
+    """Best-rated batch checked, converted and replaced by key into the stored table."""
+    from reelscope.plans import publishing
+    return _publish_one(spark, tables_dir, "best_rated", out_dir, now, lambda: publishing.best_rated_batch(
+        _movies(spark, tables_dir), _ratings(spark, tables_dir), min_count, k))
+
+
+def publish_tag_average(spark: SparkSession, tables_dir: str, now: _dt.datetime = DEFAULT_RUN_TIME,
+                        out_dir: str | None = None) -> DataFrame:
+    """Tag-average batch checked, converted and replaced by key into the stored table."""
+    from reelscope.plans import publishing
+    return _publish_one(spark, tables_dir, "tag_average", out_dir, now, lambda: publishing.tag_average_batch(
+        _movies(spark, tables_dir), _ratings(spark, tables_dir)))
+
+
+def publish_most_rated(spark: SparkSession, tables_dir: str, k: int = reports.DEFAULT_K,
+                       now: _dt.datetime = DEFAULT_RUN_TIME, out_dir: str | None = None) -> DataFrame:
+    """Most-rated batch checked, converted and replaced by key into the stored table."""
+    from reelscope.plans import publishing
+    return _publish_one(spark, tables_dir, "most_rated", out_dir, now, lambda: publishing.most_rated_batch(
+        _movies(spark, tables_dir), _ratings(spark, tables_dir), k))
+
+
+def publish_reports(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
+                    k: int = reports.DEFAULT_K, now: _dt.datetime = DEFAULT_RUN_TIME,
+                    out_dir: str | None = None) -> DataFrame:
+    """The whole job: all three reports from one fact scan, checked, then committed together."""
+    from reelscope.plans import publishing
+    from reelscope.sinks.versioned import TableSet
+    root = out_dir or work_path(spark, "publish_reports")
+    tables = TableSet(spark, root)
+    return publishing.publish_reports(_movies(spark, tables_dir), _ratings(spark, tables_dir), tables,
+                                      _stored(spark, tables_dir), f"{root}/_stats/{tables.version() + 1:06d}",
+                                      min_count, k, now)
+
+
+def publish_change_report(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
+                          k: int = reports.DEFAULT_K) -> DataFrame:
+    """Which keys each report batch would insert, update, leave unchanged or keep."""
+    from reelscope.plans import publishing
+    return publishing.change_report(_movies(spark, tables_dir), _ratings(spark, tables_dir),
+                                    _stored(spark, tables_dir), min_count, k)
+
+
+def export_reports_csv(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
+                       k: int = reports.DEFAULT_K, out_dir: str | None = None) -> DataFrame:
+    """The three reports written as headed CSV files and read back."""
+    from reelscope.plans import publishing
+    return publishing.export_reports_csv(_movies(spark, tables_dir), _ratings(spark, tables_dir),
+                                         out_dir or work_path(spark, "export_reports_csv"), min_count, k)
