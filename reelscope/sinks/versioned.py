@@ -29,9 +29,12 @@ COMMITS = "_commits"
 class TableSet:
     """A folder of versioned tables sharing one commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 partitioning: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Tables whose segments are partitioned by columns, for pruning on read.
+        self.partitioning = partitioning or {}
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -49,13 +52,20 @@ class TableSet:
                 found.append(int(name))
         return sorted(found)
 
-    def state(self) -> dict[str, list[str]]:
-        """Table name to its segment folders, as of the latest commit."""
+    def _record(self) -> dict:
         commits = self._committed()
         if not commits:
             return {}
         row = self.spark.read.text(f"{self.root}/{COMMITS}/{commits[-1]:06d}").first()
-        return json.loads(row[0])["tables"] if row else {}
+        return json.loads(row[0]) if row else {}
+
+    def state(self) -> dict[str, list[str]]:
+        """Table name to its segment folders, as of the latest commit."""
+        return self._record().get("tables", {})
+
+    def meta(self) -> dict:
+        """The metadata stored with the latest commit (such as a stream batch id)."""
+        return self._record().get("meta", {})
 
     def version(self) -> int:
         """Number of the latest commit, 0 before the first."""
@@ -77,11 +87,12 @@ class TableSet:
         return reduce(DataFrame.unionByName, frames)
 
     def commit(self, replace: dict[str, DataFrame] | None = None,
-               append: dict[str, DataFrame] | None = None) -> int:
+               append: dict[str, DataFrame] | None = None, meta: dict | None = None) -> int:
         """Write new segments and publish them in one commit; returns the commit number.
 
         ``replace`` tables get one new segment as their whole content;
-        ``append`` tables keep their segments and gain one more.
+        ``append`` tables keep their segments and gain one more; ``meta`` is
+        stored with the commit.
         """
         number = self._next_number()
         state = self.state()
@@ -89,12 +100,15 @@ class TableSet:
             state[name] = [self._write(name, number, df)]
         for name, df in (append or {}).items():
             state[name] = state.get(name, []) + [self._write(name, number, df)]
-        record = json.dumps({"commit": number, "tables": state})
+        record = json.dumps({"commit": number, "tables": state, "meta": meta or {}})
         (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
          .write.mode("errorifexists").text(f"{self.root}/{COMMITS}/{number:06d}"))
         return number
 
     def _write(self, table: str, number: int, df: DataFrame) -> str:
         segment = f"seg-{number:06d}-{uuid.uuid4().hex[:10]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{segment}")
+        writer = df.write.mode("errorifexists")
+        if table in self.partitioning:
+            writer = writer.partitionBy(*self.partitioning[table])
+        writer.parquet(f"{self.root}/{table}/{segment}")
         return segment
