@@ -364,3 +364,42 @@ def export_reports_csv(spark: SparkSession, tables_dir: str, min_count: int = re
     from reelscope.plans import publishing
     return publishing.export_reports_csv(_movies(spark, tables_dir), _ratings(spark, tables_dir),
                                          out_dir or work_path(spark, "export_reports_csv"), min_count, k)
+
+
+# --- sketches and sampling ------------------------------------------------
+
+def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie, in bounded memory per movie."""
+    from reelscope.plans import sketches
+    return sketches.approx_distinct_raters(_ratings(spark, tables_dir))
+
+
+def approx_monthly_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active raters per calendar month."""
+    from reelscope.plans import sketches
+    return sketches.approx_monthly_distinct_users(_ratings(spark, tables_dir))
+
+
+def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median valid score per movie."""
+    from reelscope.plans import sketches
+    return sketches.approx_median_rating(_ratings(spark, tables_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate deciles of all valid scores."""
+    from reelscope.plans import sketches
+    return sketches.approx_score_quantiles(_ratings(spark, tables_dir))
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str, phi: float = 0.01) -> DataFrame:
+    """Movies holding at least a ``phi`` share of all rating rows."""
+    from reelscope.plans import sketches
+    return sketches.approx_heavy_hitter_movies(_ratings(spark, tables_dir), phi=phi)
+
+
+def stratified_rating_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
+                             seed: int = 42) -> DataFrame:
+    """A reproducible sample keeping the same fraction of every movie's ratings."""
+    from reelscope.plans import sketches
+    return sketches.stratified_rating_sample(_ratings(spark, tables_dir), fraction=fraction, seed=seed)
