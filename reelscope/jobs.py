@@ -403,3 +403,35 @@ def stratified_rating_sample(spark: SparkSession, tables_dir: str, fraction: flo
     """A reproducible sample keeping the same fraction of every movie's ratings."""
     from reelscope.plans import sketches
     return sketches.stratified_rating_sample(_ratings(spark, tables_dir), fraction=fraction, seed=seed)
+
+
+# --- recommendation models ------------------------------------------------
+
+def rating_baseline_biases(spark: SparkSession, tables_dir: str, lam: float = 10.0) -> DataFrame:
+    """Global mean plus regularised user and movie offsets fitted to the latest valid scores."""
+    from reelscope.plans import recommend
+    return recommend.rating_baseline_biases(_ratings(spark, tables_dir), lam=lam)
+
+
+def rating_prediction(spark: SparkSession, tables_dir: str, lam: float = 10.0) -> DataFrame:
+    """Predicted scores for later (user, movie) pairs, learned from earlier ones."""
+    from reelscope.plans import recommend
+    return recommend.rating_prediction(_ratings(spark, tables_dir), lam=lam)
+
+
+def top_n_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Ten unrated catalogue movies per rater, judged on a time split."""
+    from reelscope.plans import recommend
+    return recommend.top_n_recommendations(_ratings(spark, tables_dir), _movies(spark, tables_dir), n=n)
+
+
+def user_genre_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Raters grouped into k clusters by genre taste."""
+    from reelscope.plans import recommend
+    return recommend.user_genre_clusters(_ratings(spark, tables_dir), _movies(spark, tables_dir), k=k)
+
+
+def similar_movies_by_factors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Nearest movies in a learned latent factor space."""
+    from reelscope.plans import recommend
+    return recommend.similar_movies_by_factors(_ratings(spark, tables_dir), _movies(spark, tables_dir), k=k)
