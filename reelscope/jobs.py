@@ -435,3 +435,17 @@ def similar_movies_by_factors(spark: SparkSession, tables_dir: str, k: int = 10)
     """Nearest movies in a learned latent factor space."""
     from reelscope.plans import recommend
     return recommend.similar_movies_by_factors(_ratings(spark, tables_dir), _movies(spark, tables_dir), k=k)
+
+
+# --- movie pairs ----------------------------------------------------------
+
+def movie_co_rating_counts(spark: SparkSession, tables_dir: str, min_co: int = 20) -> DataFrame:
+    """Movie pairs rated by at least ``min_co`` of the same users."""
+    from reelscope.plans import similarity
+    return similarity.movie_co_rating_counts(_ratings(spark, tables_dir), min_co)
+
+
+def movie_cosine_similarity(spark: SparkSession, tables_dir: str, min_co: int = 20) -> DataFrame:
+    """Cosine similarity of movies' score vectors, for pairs with enough shared raters."""
+    from reelscope.plans import similarity
+    return similarity.movie_cosine_similarity(_ratings(spark, tables_dir), min_co)
