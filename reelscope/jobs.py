@@ -449,3 +449,9 @@ def movie_cosine_similarity(spark: SparkSession, tables_dir: str, min_co: int =
     """Cosine similarity of movies' score vectors, for pairs with enough shared raters."""
     from reelscope.plans import similarity
     return similarity.movie_cosine_similarity(_ratings(spark, tables_dir), min_co)
+
+
+def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the graph linking users to the movies they rated."""
+    from reelscope.plans import graph
+    return graph.rating_graph_components(_ratings(spark, tables_dir))
