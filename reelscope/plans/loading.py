@@ -34,21 +34,24 @@ def incremental_rating_load(lines: DataFrame, tables: TableSet, drops: list[str]
     ``drops`` limits the run to those drop dates (None: every pending drop).
     A path delivered twice counts once: its lines are keyed by (file, line_no).
     """
-    pending = pending_rating_files(lines, tables.read("loaded_files"))
-    # The drop dates are a handful of values per run; each drop is one Spark job.
-    dates = sorted(r["drop"] for r in pending.select("drop").distinct().collect())
-    if drops is not None:
-        dates = [d for d in dates if d in set(drops)]
+    pending = pending_rating_files(lines, tables.read("loaded_files")).persist()
+    # The pending files and their drop dates are small metadata; each drop is one commit.
+    files = {}
+    for r in pending.collect():
+        files.setdefault(r["drop"], []).append(r["file"])
+    dates = sorted(d for d in files if drops is None or d in set(drops))
+    spark = lines.sparkSession
     for date in dates:
-        files = tables.read("loaded_files")
-        todo = pending_rating_files(lines, files).where(F.col("drop") == date)
-        drop_lines = lines.join(todo.select("file"), "file", "left_semi")
+        todo = spark.createDataFrame([(f, date) for f in sorted(files[date])], "file string, drop string")
+        drop_lines = lines.join(F.broadcast(todo.select("file")), "file", "left_semi").persist()
         loaded = load_rating_lines(drop_lines)
         tables.commit(append={
             "ratings": loaded.rows.dropDuplicates(["file", "line_no"]).select(*LOADED_COLUMNS),
             "quarantine": loaded.quarantine.dropDuplicates(["file", "line_no", "reason"]),
             "loaded_files": todo.withColumn("loaded_at", F.current_timestamp()),
         })
+        drop_lines.unpersist()
+    pending.unpersist()
     return len(dates)
 
 
@@ -69,8 +72,8 @@ def latest_movie_catalogue(movies: DataFrame, export_rows: DataFrame) -> DataFra
             .select("movieId", "v.title", "v.genres", "v.source"))
 
 
-# Reference answers in DuckDB SQL over the table ``export_lines``: the typed
-# loads, parsed with DuckDB's CSV reader on the same rules.
+# Reference answer in DuckDB SQL over the table ``export_lines``: the typed rating
+# load, splitting lines at commas (rating files hold no quoted fields).
 LOAD_RATING_EXPORT_SQL = r"""
 WITH l AS (
   SELECT file, line_no, regexp_replace(line, '\r$', '') AS line FROM export_lines

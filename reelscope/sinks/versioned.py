@@ -56,8 +56,20 @@ class TableSet:
         commits = self._committed()
         if not commits:
             return {}
-        row = self.spark.read.text(f"{self.root}/{COMMITS}/{commits[-1]:06d}").first()
-        return json.loads(row[0]) if row else {}
+        # The commit record is one small text file; read it directly rather than with a job.
+        fs, folder = self._fs(f"{self.root}/{COMMITS}/{commits[-1]:06d}")
+        jvm = self.spark.sparkContext._jvm
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("part-"):
+                stream = fs.open(status.getPath())
+                try:
+                    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                finally:
+                    stream.close()
+                if text.strip():
+                    return json.loads(text.strip().splitlines()[0])
+        return {}
 
     def state(self) -> dict[str, list[str]]:
         """Table name to its segment folders, as of the latest commit."""
