@@ -1,9 +1,8 @@
 """Catalogue transforms: title parsing, the movie-tag bridge and tag statistics.
 
 Scale: the catalogue grows with the data, so nothing here broadcasts it. Tag
-pairs are counted per distinct tag set first (movies sharing a set collapse to
-one row with a count), so pairs are generated once per distinct set rather
-than once per movie.
+pairs are counted with blocked matrix products, never by listing the pairs of
+each movie's tags.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.tags import distinct_tags, explode_tags, split_tags
+from reelscope.operators.cooccurrence import cooccurrence
+from reelscope.sinks.keyed import assign_ids
 
 # A title ends with its release year or year range in brackets: "(1995)" or "(1990-1994)".
 TITLE_YEAR_PATTERN = r"(?s)^(.*?)\s*\(([0-9]{4})(?:-([0-9]{4}))?\)$"
@@ -53,13 +54,20 @@ def movie_genre_bridge(movies: DataFrame) -> DataFrame:
 
 
 def genre_pair_counts(movies: DataFrame) -> DataFrame:
-    """Movies carrying each unordered pair of different tags, ``tag_a < tag_b``."""
-    sets = (movies.select(F.array_sort(distinct_tags("genres")).alias("tags"))
-            .where(F.size("tags") >= 2)
-            .groupBy("tags").agg(F.count(F.lit(1)).alias("n")))
-    a = sets.select("tags", "n", F.posexplode("tags").alias("i", "tag_a"))
-    pairs = a.select("n", "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
-    return pairs.groupBy("tag_a", "tag_b").agg(F.sum("n").alias("movies"))
+    """Movies carrying each unordered pair of different tags, ``tag_a < tag_b``.
+
+    Tag co-occurrence over movies, by the blocked matrix products of
+    :func:`reelscope.operators.cooccurrence.cooccurrence`. Tags are numbered in
+    code-point order first, so the pair order of the numbers is that of the tags.
+    """
+    tags = movies.select("movieId", F.explode(distinct_tags("genres")).alias("tag"))
+    ids = assign_ids(tags.select("tag").distinct(), "tag", 0, "tag_id")
+    entries = tags.join(ids, "tag").select(F.col("movieId").alias("row"), F.col("tag_id").alias("item"),
+                                           F.lit(1.0).alias("value"))
+    pairs = cooccurrence(entries, 1)
+    return (pairs.join(ids.select(F.col("tag_id").alias("item_a"), F.col("tag").alias("tag_a")), "item_a")
+            .join(ids.select(F.col("tag_id").alias("item_b"), F.col("tag").alias("tag_b")), "item_b")
+            .select("tag_a", "tag_b", F.col("co").alias("movies")))
 
 
 def genre_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
