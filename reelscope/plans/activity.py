@@ -180,24 +180,24 @@ FROM ratings GROUP BY userId
 """
 
 MONTHLY_RATING_VOLUME_SQL = f"""
-SELECT strftime(to_timestamp("timestamp"), '%Y-%m') AS month, count(*) AS rows,
+SELECT strftime(make_timestamp("timestamp" * 1000000), '%Y-%m') AS month, count(*) AS rows,
        count(DISTINCT userId) AS users, count(DISTINCT movieId) AS movies, avg({_VS}) AS avgScore
 FROM ratings WHERE {_VT} GROUP BY 1
 """
 
 MOVIE_MONTHLY_COUNTS_SQL = f"""
-SELECT movieId, strftime(to_timestamp("timestamp"), '%Y-%m') AS month, count(*) AS rows
+SELECT movieId, strftime(make_timestamp("timestamp" * 1000000), '%Y-%m') AS month, count(*) AS rows
 FROM ratings WHERE movieId IS NOT NULL AND {_VT} GROUP BY 1, 2
 """
 
 MOVIE_YEARLY_AVERAGE_SQL = f"""
-SELECT movieId, CAST(year(to_timestamp("timestamp")) AS INTEGER) AS year, count(*) AS rows, avg({_VS}) AS avgScore
+SELECT movieId, CAST(year(make_timestamp("timestamp" * 1000000)) AS INTEGER) AS year, count(*) AS rows, avg({_VS}) AS avgScore
 FROM ratings WHERE movieId IS NOT NULL AND {_VT} GROUP BY 1, 2
 """
 
 GENRE_YEARLY_AVERAGE_SQL = f"""
 WITH t AS (SELECT movieId, unnest(string_split(genres, '|')) AS tag FROM movies)
-SELECT t.tag AS genres, CAST(year(to_timestamp(r."timestamp")) AS INTEGER) AS year,
+SELECT t.tag AS genres, CAST(year(make_timestamp(r."timestamp" * 1000000)) AS INTEGER) AS year,
        count(*) AS pairs, avg({_VS.replace('rating', 'r.rating')}) AS avgScore
 FROM t JOIN ratings r ON r.movieId = t.movieId
 WHERE {_VT.replace('"timestamp"', 'r."timestamp"')}
