@@ -137,3 +137,18 @@ def test_windowed_counts_never_exceed_hourly(spark, feed_dirs, tmp_path):
     joined = windows.join(hourly.withColumnRenamed("hour", "window_start").withColumnRenamed("rows", "all"),
                           ["movieId", "window_start"], "left")
     assert joined.where("all IS NULL OR rows > all").count() == 0
+
+
+def test_publish_most_rated_after_each_batch(spark, feed_dirs, tmp_path):
+    tables, log, feed = feed_dirs
+    clean = _brute_clean(feed)
+    movies = spark.read.parquet(f"{tables}/movies.parquet")
+    stored = spark.read.parquet(f"{tables}/stored_most_rated.parquet")
+    out = queries.stream_publish_most_rated(spark, tables, out_dir=str(tmp_path / "p"), files_per_trigger=1,
+                                            feed_path=log)
+    top = {r["movieId"]: r["ratingCnt"] for r in reports.most_rated_items(movies, clean.select("movieId")).collect()}
+    got = {r["movieId"]: r["ratingCnt"] for r in out.collect()}
+    assert all(got[m] == c for m, c in top.items())
+    assert set(r[0] for r in stored.select("movieId").collect()) <= set(got)
+    assert out.count() == out.select("movieId").distinct().count()
+    assert out.select("id").distinct().count() == out.count()
