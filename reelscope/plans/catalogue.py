@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.tags import distinct_tags, explode_tags, split_tags
+from reelscope.functions.tags import distinct_tags, explode_tags
 from reelscope.operators.cooccurrence import cooccurrence
 from reelscope.sinks.keyed import assign_ids
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.sinks.versioned import TableSet
-from reelscope.sources.landing import drop_date, file_name, load_movie_lines, load_rating_lines
+from reelscope.sources.landing import drop_date, file_name, load_rating_lines
 
 LOADED_COLUMNS = ["file", "line_no", "userId", "movieId", "rating", "timestamp"]
 

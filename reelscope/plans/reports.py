@@ -29,7 +29,7 @@ from reelscope.operators.aggregates import count_by_key, mean_of, min_support_fi
 from reelscope.operators.joins import lookup_join, tag_fact_join
 from reelscope.operators.topk import by_average_then_key, by_count_then_key, top_k
 
-# The reference threshold and list length of the reports.
+# Default threshold and list length of the reports.
 DEFAULT_MIN_COUNT = 5000
 DEFAULT_K = 10
 
@@ -93,7 +93,7 @@ def tag_average_rating_direct(movies: DataFrame, ratings: DataFrame) -> DataFram
 
 
 # Reference answers in DuckDB SQL over the tables ``movies`` and ``ratings``,
-# with the reference parameters (min_count 5000, k 10).
+# with the default parameters (min_count 5000, k 10).
 MOVIE_RATING_STATS_SQL = """
 SELECT movieId,
        count(*) AS ratingCnt,

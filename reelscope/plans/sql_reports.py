@@ -1,4 +1,4 @@
-"""The three reports as Spark SQL over named views, the way the original job states them.
+"""The three reports as Spark SQL over named views.
 
 :func:`sql_over_views` names DataFrames as temporary views and runs a query
 over them with named parameters, so the SQL form and the DataFrame form of a

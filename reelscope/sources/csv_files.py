@@ -1,4 +1,4 @@
-"""Reading headed CSV files with a declared schema, as the original job reads its inputs.
+"""Reading headed CSV files with a declared schema.
 
 Columns bind by position: the header line is skipped and its names ignored,
 short rows are padded with nulls and extra fields dropped. Quotes follow CSV
