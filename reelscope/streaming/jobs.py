@@ -47,6 +47,27 @@ def lateness_seconds() -> Column:
     return F.floor((F.unix_micros("arrived_at") - F.unix_micros("event_time")) / 1_000_000).cast("long")
 
 
+def offset_window(records: DataFrame) -> Column | None:
+    """A filter on stored records that keeps only those a batch's records could repeat.
+
+    A repeated record has the same log partition and offset as its first copy,
+    so stored records below the batch's smallest offset in each log partition
+    cannot match. The filter reaches the parquet scan: segments are
+    partitioned by ``part_no`` and row groups carry offset statistics, so a
+    batch reads little of the history. One row per log partition is collected.
+    """
+    bounds = records.groupBy("topic", "part_no").agg(F.min("record_offset").alias("m")).collect()
+    if not bounds:
+        return None
+    window = None
+    for b in bounds:
+        part = ((F.col("topic") == b["topic"]) if b["topic"] is not None else F.col("topic").isNull()) & \
+            ((F.col("part_no") == b["part_no"]) if b["part_no"] is not None else F.col("part_no").isNull()) & \
+            (F.col("record_offset") >= b["m"])
+        window = part if window is None else window | part
+    return window
+
+
 def ingest_batch(tables: TableSet, late_limit: int | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of :func:`ingest`.
 
@@ -57,14 +78,13 @@ def ingest_batch(tables: TableSet, late_limit: int | None = None) -> Callable[[D
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if _already_done(tables, batch_id):
             return
-        parsed = parse_records(batch)
-        firsts = first_arrivals(parsed)
-        seen = tables.read("clean")
-        if seen is not None:
-            firsts = firsts.join(seen.select("topic", "part_no", "record_offset"), RECORD_KEY, "left_anti")
-        known_bad = tables.read("quarantine")
-        if known_bad is not None:
-            firsts = firsts.join(known_bad.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        candidates = first_arrivals(parse_records(batch)).persist()
+        firsts = candidates
+        window = offset_window(candidates)
+        for table in ("clean", "quarantine"):
+            seen = tables.read(table)
+            if seen is not None and window is not None:
+                firsts = firsts.join(seen.where(window).select(*RECORD_KEY), RECORD_KEY, "left_anti")
         firsts = firsts.persist()
         clean = firsts.where("_ok").select("topic", *CLEAN_COLUMNS)
         bad = firsts.where("NOT _ok").select("topic", "part_no", "record_offset", "value", "arrived_at",
@@ -76,6 +96,7 @@ def ingest_batch(tables: TableSet, late_limit: int | None = None) -> Callable[[D
                               .where(F.col("lateness") > late_limit))
         tables.commit(append=append, meta={"batch_id": batch_id})
         firsts.unpersist()
+        candidates.unpersist()
 
     return on_batch
 

@@ -27,7 +27,9 @@ def _setup(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None,
            files_per_trigger: int | None, feed_path: str | None = None):
     root = (out_dir or work_path(spark, name)).rstrip("/")
     stream = read_feed_stream(spark, feed_path or table_path(tables_dir, "rating_feed"), files_per_trigger)
-    return stream, TableSet(spark, f"{root}/tables"), f"{root}/checkpoint"
+    # Stored records are partitioned by log partition, so a batch's duplicate check prunes by it.
+    tables = TableSet(spark, f"{root}/tables", partitioning={"clean": ["part_no"], "quarantine": ["part_no"]})
+    return stream, tables, f"{root}/checkpoint"
 
 
 def stream_rating_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
