@@ -2,9 +2,10 @@
 
 A table set is a folder of tables and a commit log. Each table is a list of
 immutable segment folders (``<root>/<table>/seg-000007-1f3a.../``); each commit
-(``<root>/_commits/000007/``) records the segment list of every table. A commit
-becomes visible only when Spark has finished writing it (its ``_SUCCESS``
-marker exists), and it is written after all the data it names. So readers
+(``<root>/_commits/000007.json``) records the segment list of every table. A
+commit record is written to a temporary name and renamed into place, so it
+appears whole or not at all, and it is written after all the data it names
+(each segment is complete once Spark's job commit has run). So readers
 always see a complete, consistent state: a run that stops before its commit
 changes nothing, and several tables are replaced (or appended to) together or
 not at all.
@@ -48,28 +49,21 @@ class TableSet:
         found = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name))
+            if name.endswith(".json") and name[:-5].isdigit():
+                found.append(int(name[:-5]))
         return sorted(found)
 
     def _record(self) -> dict:
         commits = self._committed()
         if not commits:
             return {}
-        # The commit record is one small text file; read it directly rather than with a job.
-        fs, folder = self._fs(f"{self.root}/{COMMITS}/{commits[-1]:06d}")
-        jvm = self.spark.sparkContext._jvm
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("part-"):
-                stream = fs.open(status.getPath())
-                try:
-                    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                finally:
-                    stream.close()
-                if text.strip():
-                    return json.loads(text.strip().splitlines()[0])
-        return {}
+        fs, path = self._fs(f"{self.root}/{COMMITS}/{commits[-1]:06d}.json")
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
 
     def state(self) -> dict[str, list[str]]:
         """Table name to its segment folders, as of the latest commit."""
@@ -85,10 +79,7 @@ class TableSet:
         return commits[-1] if commits else 0
 
     def _next_number(self) -> int:
-        fs, p = self._fs(f"{self.root}/{COMMITS}")
-        used = [int(s.getPath().getName()) for s in fs.listStatus(p)
-                if s.getPath().getName().isdigit()] if fs.exists(p) else []
-        return max(used, default=0) + 1
+        return self.version() + 1
 
     def read(self, table: str) -> DataFrame | None:
         """The committed content of ``table``, or None if it was never committed."""
@@ -113,10 +104,21 @@ class TableSet:
         for name, df in (append or {}).items():
             state[name] = state.get(name, []) + [self._write(name, number, df)]
         record = json.dumps({"commit": number, "tables": state, "meta": meta or {}})
-        (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.root}/{COMMITS}/{number:06d}"))
+        self._publish_record(number, record)
         return number
 
+    def _publish_record(self, number: int, record: str) -> None:
+        """Write the commit record under a temporary name, then rename it into place."""
+        fs, final = self._fs(f"{self.root}/{COMMITS}/{number:06d}.json")
+        _, temp = self._fs(f"{self.root}/{COMMITS}/.{number:06d}-{uuid.uuid4().hex[:10]}.tmp")
+        out = fs.create(temp, False)
+        try:
+            out.write(bytearray(record.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(temp, final):
+            raise RuntimeError(f"commit {number} of {self.root} already exists or could not be published")
+
     def _write(self, table: str, number: int, df: DataFrame) -> str:
         segment = f"seg-{number:06d}-{uuid.uuid4().hex[:10]}"
         writer = df.write.mode("errorifexists")
