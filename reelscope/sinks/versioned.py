@@ -107,6 +107,25 @@ class TableSet:
         self._publish_record(number, record)
         return number
 
+    def commit_written(self, writers: dict, meta: dict | None = None) -> int:
+        """Publish segments written by the caller, replacing each named table.
+
+        ``writers`` maps a table name to a function that writes its segment to
+        the folder path it is given (for formats other than parquet).
+        """
+        number = self._next_number()
+        state = self.state()
+        for name, write in writers.items():
+            segment = f"seg-{number:06d}-{uuid.uuid4().hex[:10]}"
+            write(f"{self.root}/{name}/{segment}")
+            state[name] = [segment]
+        self._publish_record(number, json.dumps({"commit": number, "tables": state, "meta": meta or {}}))
+        return number
+
+    def segment_paths(self, table: str) -> list[str]:
+        """Folder paths of the committed segments of ``table``."""
+        return [f"{self.root}/{table}/{s}" for s in self.state().get(table, [])]
+
     def _publish_record(self, number: int, record: str) -> None:
         """Write the commit record under a temporary name, then rename it into place."""
         fs, final = self._fs(f"{self.root}/{COMMITS}/{number:06d}.json")

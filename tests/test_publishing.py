@@ -131,3 +131,18 @@ def test_publish_job_on_sample_tables(spark, scratch_dir):
     assert out.columns == ["id", "movieId", "title", "ratingCnt", "update_time"]
     assert out.count() >= stored.count()
     assert out.select("movieId").distinct().count() == out.count()
+
+
+def test_export_rerun_replaces_the_whole_export(spark, scratch_dir):
+    movies, ratings, _ = _small(spark)
+    movies = movies.where("movieId != 2")
+    folder = f"{scratch_dir}/csv"
+    first = publishing.export_reports_csv(movies, ratings, folder, 1, 10).collect()
+    fewer = ratings.where("movieId != 3")
+    second = publishing.export_reports_csv(movies, fewer, folder, 1, 10).collect()
+    tables = TableSet(spark, folder)
+    assert tables.version() == 2
+    latest = publishing.read_exported_csv(spark, {n: tables.segment_paths(n)[0]
+                                                  for n in ("best_rated", "tag_average", "most_rated")})
+    assert sorted(map(tuple, latest.collect()), key=repr) == sorted(map(tuple, second), key=repr)
+    assert len(second) < len(first)
