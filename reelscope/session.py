@@ -2,8 +2,8 @@
 
 Jobs that persist intermediate tables or cut long lineages write into the
 folder that the cluster names in ``spark.checkpoint.dir``. That folder must be
-shared by all executors (HDFS, S3, a network mount), so nothing here falls back
-to a machine-local temporary folder.
+shared by all executors (HDFS, S3, a network mount). Only in local mode, where
+every task runs on one machine, is a temporary folder taken when it is unset.
 """
 
 from __future__ import annotations
