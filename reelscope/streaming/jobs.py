@@ -4,8 +4,8 @@
   wins), quarantines bad records and appends clean rows.
 * :func:`maintain` keeps a continuously updated aggregate (counts per movie,
   tag averages, per-movie score stats, hourly or windowed counts) with Spark's
-  stateful operators, and replaces the changed keys into a table after each
-  micro-batch.
+  stateful operators, and appends the changed keys to a table after each
+  micro-batch (readers take each key's latest row).
 
 Exactly once: every micro-batch is written through ``foreachBatch`` into a
 :class:`~reelscope.sinks.versioned.TableSet` whose commit records the batch
@@ -120,27 +120,47 @@ def deduplicated_records(stream: DataFrame) -> DataFrame:
     return parse_records(stream).where("_ok").dropDuplicates(RECORD_KEY)
 
 
+def latest_values(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row from its latest batch (rows carry the batch id in ``_batch``)."""
+    cols = [c for c in versions.columns if c not in keys and c != "_batch"]
+    latest = versions.groupBy(*keys).agg(F.max(F.struct("_batch", *cols)).alias("_v"))
+    return latest.select(*keys, "_v._batch", *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def current_table(tables: TableSet, table: str, keys: list[str]) -> DataFrame | None:
+    """The current content of a table kept by :func:`upsert_batch`: latest version per key."""
+    versions = tables.read(table)
+    return None if versions is None else latest_values(versions, keys).drop("_batch")
+
+
 def upsert_batch(tables: TableSet, table: str, keys: list[str],
-                 derive: Callable[[SparkSession, DataFrame], dict[str, DataFrame]] | None = None
-                 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the batch's keys into ``table``.
+                 derive: Callable[[SparkSession, DataFrame], dict[str, DataFrame]] | None = None,
+                 compact_every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function keeping ``table`` current with the batch's changed keys.
 
     The batch holds the new full values of the keys that changed (update
-    mode). ``derive`` may add more tables computed from the merged table, all
-    in the same commit.
+    mode). Merge on read: each batch appends only its changed rows, tagged
+    with the batch id, and readers take each key's latest row, so a batch
+    costs what it changed, not the size of the table. Every ``compact_every``
+    segments the versions are folded into one. ``derive`` adds tables
+    computed from the current table, in the same commit (it folds every batch).
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if _already_done(tables, batch_id):
             return
-        changed = batch.persist()
-        current = tables.read(table)
-        merged = changed if current is None else (
-            current.join(changed.select(*keys), keys, "left_anti").unionByName(changed))
-        replace = {table: merged}
-        if derive is not None:
-            replace.update(derive(batch.sparkSession, merged))
-        tables.commit(replace=replace, meta={"batch_id": batch_id})
+        changed = batch.withColumn("_batch", F.lit(batch_id).cast("long")).persist()
+        segments = len(tables.state().get(table, []))
+        if derive is None and segments + 1 < compact_every:
+            tables.commit(append={table: changed}, meta={"batch_id": batch_id})
+        else:
+            stored = tables.read(table)
+            versions = changed if stored is None else stored.unionByName(changed)
+            merged = latest_values(versions, keys)
+            replace = {table: merged}
+            if derive is not None:
+                replace.update(derive(batch.sparkSession, merged.drop("_batch")))
+            tables.commit(replace=replace, meta={"batch_id": batch_id})
         changed.unpersist()
 
     return on_batch
@@ -148,6 +168,6 @@ def upsert_batch(tables: TableSet, table: str, keys: list[str],
 
 def maintain(aggregate: DataFrame, tables: TableSet, table: str, keys: list[str], checkpoint: str,
              derive: Callable[[SparkSession, DataFrame], dict[str, DataFrame]] | None = None) -> DataFrame:
-    """Run a streaming aggregate in update mode, keeping ``table`` current; returns it."""
+    """Run a streaming aggregate in update mode, keeping ``table`` current; returns its current content."""
     run_until_caught_up(aggregate, upsert_batch(tables, table, keys, derive), checkpoint, "update")
-    return tables.read(table)
+    return current_table(tables, table, keys)

@@ -152,3 +152,20 @@ def test_publish_most_rated_after_each_batch(spark, feed_dirs, tmp_path):
     assert set(r[0] for r in stored.select("movieId").collect()) <= set(got)
     assert out.count() == out.select("movieId").distinct().count()
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_upserts_merge_on_read_and_compact(spark, tmp_path):
+    from reelscope.sinks.versioned import TableSet
+    from reelscope.streaming.jobs import current_table, upsert_batch
+
+    tables = TableSet(spark, str(tmp_path / "t"))
+    on_batch = upsert_batch(tables, "counts", ["movieId"], compact_every=3)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(m, batch_id * 10 + m) for m in range(batch_id % 3, 6, 2)]
+        expected.update(dict(rows))
+        on_batch(spark.createDataFrame(rows, "movieId long, ratingCnt long"), batch_id)
+        on_batch(spark.createDataFrame([(99, -1)], "movieId long, ratingCnt long"), batch_id)
+        got = {r["movieId"]: r["ratingCnt"] for r in current_table(tables, "counts", ["movieId"]).collect()}
+        assert got == expected
+    assert len(tables.state()["counts"]) < 3
