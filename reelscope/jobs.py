@@ -9,6 +9,7 @@ a table write it under ``out_dir`` (by default a fresh folder in the shared
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -346,7 +347,7 @@ def publish_reports(spark: SparkSession, tables_dir: str, min_count: int = repor
     root = out_dir or work_path(spark, "publish_reports")
     tables = TableSet(spark, root)
     return publishing.publish_reports(_movies(spark, tables_dir), _ratings(spark, tables_dir), tables,
-                                      _stored(spark, tables_dir), f"{root}/_stats/{tables.version() + 1:06d}",
+                                      _stored(spark, tables_dir), f"{root}/_stats/run-{uuid.uuid4().hex[:12]}",
                                       min_count, k, now)
 
 

@@ -146,3 +146,24 @@ def test_export_rerun_replaces_the_whole_export(spark, scratch_dir):
                                                   for n in ("best_rated", "tag_average", "most_rated")})
     assert sorted(map(tuple, latest.collect()), key=repr) == sorted(map(tuple, second), key=repr)
     assert len(second) < len(first)
+
+
+def test_publish_reports_job_rerun_and_refusal(spark, scratch_dir):
+    source = os.path.join(data_root(), "sf0.001")
+    clean_dir = f"{scratch_dir}/tables"
+    for name in ("movies", "stored_best_rated", "stored_tag_average", "stored_most_rated"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{clean_dir}/{name}.parquet")
+    (spark.read.parquet(f"{source}/ratings.parquet").where("rating IS NULL OR trim(rating) != 'NaN'")
+     .write.parquet(f"{clean_dir}/ratings.parquet"))
+    out = f"{scratch_dir}/published"
+    business = ["report", "item_key", "title", "value"]
+    first = sorted(map(tuple, jobs.publish_reports(spark, clean_dir, min_count=20, out_dir=out)
+                       .select(*business).collect()), key=repr)
+    second = sorted(map(tuple, jobs.publish_reports(spark, clean_dir, min_count=20, out_dir=out)
+                        .select(*business).collect()), key=repr)
+    assert first == second and TableSet(spark, out).version() == 2
+
+    refused = f"{scratch_dir}/refused"
+    with pytest.raises(ConstraintViolation):
+        jobs.publish_reports(spark, source, min_count=20, out_dir=refused)
+    assert TableSet(spark, refused).version() == 0
