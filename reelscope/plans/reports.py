@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.scores import score_number
 from reelscope.functions.tags import explode_tags
-from reelscope.operators.aggregates import count_by_key, mean_of, min_support_filter, rating_stats
+from reelscope.operators.aggregates import (
+    average_by_group,
+    count_by_key,
+    mean_of,
+    min_support_filter,
+    rating_stats,
+)
 from reelscope.operators.joins import lookup_join, tag_fact_join
 from reelscope.operators.topk import by_average_then_key, by_count_then_key, top_k
 
@@ -89,7 +95,7 @@ def tag_average_rating_direct(movies: DataFrame, ratings: DataFrame) -> DataFram
     shuffles a fact-sized join and is not meant for large inputs.
     """
     joined = tag_fact_join(movie_tags(movies), ratings.select("movieId", "rating"))
-    return joined.groupBy("genres").agg(F.avg(score_number("rating")).alias("avgRating"))
+    return average_by_group(joined, "genres", score_number("rating"))
 
 
 # Reference answers in DuckDB SQL over the tables ``movies`` and ``ratings``,
