@@ -43,7 +43,7 @@ def incremental_rating_load(lines: DataFrame, tables: TableSet, drops: list[str]
     spark = lines.sparkSession
     for date in dates:
         todo = spark.createDataFrame([(f, date) for f in sorted(files[date])], "file string, drop string")
-        drop_lines = lines.join(F.broadcast(todo.select("file")), "file", "left_semi").persist()
+        drop_lines = lines.join(todo.select("file"), "file", "left_semi").persist()
         loaded = load_rating_lines(drop_lines)
         tables.commit(append={
             "ratings": loaded.rows.dropDuplicates(["file", "line_no"]).select(*LOADED_COLUMNS),
