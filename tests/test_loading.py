@@ -40,15 +40,17 @@ def _python_load(lines, prefix, width):
     return out
 
 
-@pytest.fixture(scope="module")
-def landing(spark):
-    path = os.path.join(data_root(), "sf0.01", "export_lines.parquet")
-    df = spark.read.parquet(path)
-    return df, [tuple(r) for r in df.collect()]
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def landing(spark, request):
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables not present")
+    df = spark.read.parquet(os.path.join(folder, "export_lines.parquet"))
+    return df, [tuple(r) for r in df.collect()], folder
 
 
 def test_movie_load_matches_python_csv(landing):
-    df, raw = landing
+    df, raw, _ = landing
     expected = []
     for file, line_no, (mid, title, genres) in _python_load(raw, "movies", 3):
         if _to_int(mid) is not None:
@@ -58,7 +60,7 @@ def test_movie_load_matches_python_csv(landing):
 
 
 def test_rating_load_matches_python_csv(landing):
-    df, raw = landing
+    df, raw, _ = landing
     expected = []
     for file, line_no, (u, m, r, t) in _python_load(raw, "ratings", 4):
         if None not in (_to_int(u), _to_int(m), _to_int(t)):
@@ -73,7 +75,7 @@ def test_rating_load_matches_reference_sql(spark):
 
 
 def test_quarantine_holds_every_unloaded_line(landing):
-    df, _ = landing
+    df, _, _ = landing
     loaded = load_rating_lines(df)
     lines = loaded.rows.count() + loaded.quarantine.select("file", "line_no", "line").distinct().count()
     assert loaded.quarantine.where("reason = 'bad_movie'").count() > 0
@@ -119,8 +121,8 @@ def test_incremental_load_survives_a_stop_before_commit(spark, scratch_dir, monk
 
 
 def test_latest_catalogue_last_version_wins(spark, landing):
-    df, raw = landing
-    movies = spark.read.parquet(os.path.join(data_root(), "sf0.01", "movies.parquet"))
+    df, raw, folder = landing
+    movies = spark.read.parquet(os.path.join(folder, "movies.parquet"))
     expected = {r["movieId"]: (r["title"], r["genres"], "catalogue") for r in movies.collect()}
     rows = []
     for file, line_no, (mid, title, genres) in _python_load(raw, "movies", 3):
