@@ -456,3 +456,10 @@ def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the graph linking users to the movies they rated."""
     from reelscope.plans import graph
     return graph.rating_graph_components(_ratings(spark, tables_dir))
+
+
+def bayesian_best_rated(spark: SparkSession, tables_dir: str, prior_count: int = 100,
+                        k: int = reports.DEFAULT_K) -> DataFrame:
+    """The k best movies by mean score damped towards the overall mean."""
+    from reelscope.plans import rankings
+    return rankings.bayesian_best_rated(_movies(spark, tables_dir), _ratings(spark, tables_dir), prior_count, k)

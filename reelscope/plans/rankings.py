@@ -90,3 +90,39 @@ ranked AS (
 SELECT CAST(year AS INTEGER) AS year, CAST(rank AS INTEGER) AS rank, movieId, title, avgRating, ratingCnt
 FROM ranked WHERE rank <= 10
 """
+
+
+def bayesian_best_rated(movies: DataFrame, ratings: DataFrame, prior_count: int = 100, k: int = DEFAULT_K,
+                        stats: DataFrame | None = None) -> DataFrame:
+    """The k best movies by damped mean: (n * mean + m * C) / (n + m).
+
+    n is a movie's readable-score count, C the mean of all readable scores and
+    m = ``prior_count`` the weight of the prior, so a movie with few ratings is
+    pulled towards C instead of being cut by a threshold. Movies without a
+    readable score, and NaN means, are left out; ties go to the smaller movieId.
+    Catalogue movies only; the aggregate is per movie, C one more aggregate of it.
+    """
+    stats = stats if stats is not None else movie_rating_stats(ratings)
+    usable = stats.where((F.col("scoreCnt") > 0) & ~F.isnan("scoreSum") & F.col("movieId").isNotNull())
+    prior = usable.agg((F.sum("scoreSum") / F.sum("scoreCnt")).alias("c")).first()["c"]
+    if prior is None:
+        return movies.sparkSession.createDataFrame(
+            [], "movieId bigint, title string, damped double, avgRating double, scoreCnt bigint")
+    m = F.lit(float(prior_count))
+    scored = usable.join(movies.select("movieId", "title"), "movieId").select(
+        "movieId", "title", ((F.col("scoreSum") + m * F.lit(prior)) / (F.col("scoreCnt") + m)).alias("damped"),
+        "avgRating", "scoreCnt")
+    return scored.orderBy(F.col("damped").desc(), F.col("movieId").asc()).limit(k)
+
+
+BAYESIAN_BEST_RATED_SQL = """
+WITH s AS (SELECT movieId, count(TRY_CAST(trim(rating) AS DOUBLE)) AS scoreCnt,
+                  sum(TRY_CAST(trim(rating) AS DOUBLE)) AS scoreSum,
+                  avg(TRY_CAST(trim(rating) AS DOUBLE)) AS avgRating
+           FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId),
+u AS (SELECT * FROM s WHERE scoreCnt > 0 AND NOT isnan(scoreSum)),
+c AS (SELECT sum(scoreSum) / sum(scoreCnt) AS c FROM u)
+SELECT u.movieId, m.title, (u.scoreSum + 100 * c.c) / (u.scoreCnt + 100) AS damped, u.avgRating, u.scoreCnt
+FROM u JOIN movies m ON m.movieId = u.movieId, c
+ORDER BY damped DESC, u.movieId LIMIT 10
+"""
