@@ -463,3 +463,9 @@ def bayesian_best_rated(spark: SparkSession, tables_dir: str, prior_count: int =
     """The k best movies by mean score damped towards the overall mean."""
     from reelscope.plans import rankings
     return rankings.bayesian_best_rated(_movies(spark, tables_dir), _ratings(spark, tables_dir), prior_count, k)
+
+
+def rerating_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, how re-raters moved their scores between first and latest rating."""
+    from reelscope.plans import history
+    return history.rerating_shift(_ratings(spark, tables_dir))
