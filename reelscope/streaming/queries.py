@@ -174,3 +174,60 @@ def stream_publish_most_rated(spark: SparkSession, tables_dir: str, k: int = rep
     maintain(counts, tables, "counts", ["movieId"], checkpoint, derive=publish)
     out = tables.read("most_rated")
     return out if out is not None else initial
+
+
+# Reference answers in DuckDB SQL over the tables ``rating_feed`` and ``movies``:
+# the log read whole, records parsed and each record id kept at its earliest arrival.
+_FEED_RECORDS = r"""
+feed_parsed AS (
+  SELECT topic, part_no, record_offset, arrived_at, value,
+         string_split(regexp_replace(value, '\r$', ''), ',') AS f
+  FROM rating_feed),
+feed_first AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, part_no, record_offset ORDER BY arrived_at) AS rn
+  FROM feed_parsed),
+records AS (
+  SELECT part_no, record_offset, CAST(trim(f[1]) AS BIGINT) AS userId, CAST(trim(f[2]) AS BIGINT) AS movieId,
+         f[3] AS rating, CAST(trim(f[4]) AS BIGINT) AS ts, to_timestamp(CAST(trim(f[4]) AS BIGINT)) AS event_time,
+         arrived_at
+  FROM feed_first
+  WHERE rn = 1 AND value IS NOT NULL AND len(f) >= 4
+    AND regexp_full_match(trim(f[1]), '[+-]?[0-9]+') AND regexp_full_match(trim(f[2]), '[+-]?[0-9]+')
+    AND regexp_full_match(trim(f[4]), '[+-]?[0-9]+'))"""
+
+STREAM_RATING_INGEST_SQL = f"""
+WITH {_FEED_RECORDS}
+SELECT part_no, record_offset, userId, movieId, rating, event_time, arrived_at FROM records
+"""
+
+STREAM_MOVIE_COUNTS_SQL = f"""
+WITH {_FEED_RECORDS}
+SELECT movieId, count(*) AS ratingCnt FROM records GROUP BY movieId
+"""
+
+STREAM_HOURLY_COUNTS_SQL = f"""
+WITH {_FEED_RECORDS}
+SELECT movieId, to_timestamp(floor(ts / 3600) * 3600) AS hour, count(*) AS rows FROM records GROUP BY 1, 2
+"""
+
+STREAM_LATE_ARRIVALS_SQL = f"""
+WITH {_FEED_RECORDS}
+SELECT part_no, record_offset, movieId, event_time, arrived_at,
+       CAST(floor(epoch_us(arrived_at) / 1000000 - ts) AS BIGINT) AS lateness
+FROM records WHERE floor(epoch_us(arrived_at) / 1000000 - ts) > 3600
+"""
+
+STREAM_TAG_AVERAGE_SQL = f"""
+WITH {_FEED_RECORDS},
+tags AS (SELECT movieId, unnest(string_split(genres, '|')) AS genres FROM movies)
+SELECT t.genres, count(*) AS pairs, avg(TRY_CAST(trim(r.rating) AS DOUBLE)) AS avgRating
+FROM records r JOIN tags t ON t.movieId = r.movieId GROUP BY t.genres
+"""
+
+STREAM_BEST_RATED_SQL = f"""
+WITH {_FEED_RECORDS},
+stats AS (SELECT movieId, avg(TRY_CAST(trim(rating) AS DOUBLE)) AS avgRating FROM records
+          GROUP BY movieId HAVING count(*) >= 5000),
+winners AS (SELECT * FROM stats ORDER BY avgRating DESC NULLS LAST, movieId ASC NULLS LAST LIMIT 10)
+SELECT w.movieId, m.title, w.avgRating FROM winners w JOIN movies m ON m.movieId = w.movieId
+"""

@@ -169,3 +169,18 @@ def test_upserts_merge_on_read_and_compact(spark, tmp_path):
         got = {r["movieId"]: r["ratingCnt"] for r in current_table(tables, "counts", ["movieId"]).collect()}
         assert got == expected
     assert len(tables.state()["counts"]) < 3
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("stream_rating_ingest", queries.STREAM_RATING_INGEST_SQL),
+    ("stream_movie_counts", queries.STREAM_MOVIE_COUNTS_SQL),
+    ("stream_hourly_counts", queries.STREAM_HOURLY_COUNTS_SQL),
+    ("stream_late_arrivals", queries.STREAM_LATE_ARRIVALS_SQL),
+    ("stream_tag_average", queries.STREAM_TAG_AVERAGE_SQL),
+    ("stream_best_rated", queries.STREAM_BEST_RATED_SQL),
+])
+def test_stream_results_match_reference_sql(spark, tmp_path, name, sql):
+    from tests.conftest import assert_same_rows, duckdb_frame
+    tables = os.path.join(data_root(), "sf0.01")
+    got = getattr(queries, name)(spark, tables, out_dir=str(tmp_path / name))
+    assert_same_rows(got, duckdb_frame(tables, sql))
