@@ -85,3 +85,7 @@ FROM f
 WHERE len(p) >= 4 AND regexp_full_match(trim(p[1]), '[+-]?[0-9]+')
   AND regexp_full_match(trim(p[2]), '[+-]?[0-9]+') AND regexp_full_match(trim(p[4]), '[+-]?[0-9]+')
 """
+
+INCREMENTAL_EXPORT_LOAD_SQL = f"""
+SELECT DISTINCT * FROM ({LOAD_RATING_EXPORT_SQL})
+"""

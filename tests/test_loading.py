@@ -133,3 +133,9 @@ def test_latest_catalogue_last_version_wins(spark, landing):
         expected[mid] = (title, genres, file)
     got = loading.latest_movie_catalogue(movies, load_movie_lines(df).rows).collect()
     assert {r["movieId"]: (r["title"], r["genres"], r["source"]) for r in got} == expected
+
+
+def test_incremental_load_matches_reference_sql(spark, scratch_dir):
+    tables = os.path.join(data_root(), "sf0.01")
+    got = jobs.incremental_export_load(spark, tables, out_dir=f"{scratch_dir}/inc")
+    assert_same_rows(got, duckdb_frame(tables, loading.INCREMENTAL_EXPORT_LOAD_SQL))

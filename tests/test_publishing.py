@@ -167,3 +167,17 @@ def test_publish_reports_job_rerun_and_refusal(spark, scratch_dir):
     with pytest.raises(ConstraintViolation):
         jobs.publish_reports(spark, source, min_count=20, out_dir=refused)
     assert TableSet(spark, refused).version() == 0
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("publish_best_rated", publishing.PUBLISH_BEST_RATED_SQL),
+    ("publish_most_rated", publishing.PUBLISH_MOST_RATED_SQL),
+    ("export_reports_csv", publishing.EXPORT_REPORTS_CSV_SQL),
+    ("publish_change_report", publishing.PUBLISH_CHANGE_REPORT_SQL),
+])
+def test_publish_jobs_match_reference_sql(spark, scratch_dir, name, sql):
+    from tests.conftest import assert_same_rows, duckdb_frame
+    tables = os.path.join(data_root(), "sf0.01")
+    job = getattr(jobs, name)
+    got = job(spark, tables) if name == "publish_change_report" else job(spark, tables, out_dir=f"{scratch_dir}/o")
+    assert_same_rows(got, duckdb_frame(tables, sql))
