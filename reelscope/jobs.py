@@ -13,8 +13,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.plans import reports
+from reelscope.plans import (
+    activity,
+    catalogue,
+    graph,
+    history,
+    loading,
+    publishing,
+    quality,
+    rankings,
+    recommend,
+    reports,
+    similarity,
+    sketches,
+)
 from reelscope.session import work_path
+from reelscope.sinks.versioned import TableSet
+from reelscope.sources.landing import load_movie_lines, load_rating_lines
 from reelscope.sources.tables import read_table
 
 
@@ -61,38 +76,32 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str,
 
 def rating_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rating rows that break a data rule, with the reason, written to a table."""
-    from reelscope.plans import quality
     path = out_dir or work_path(spark, "rating_quarantine")
     return _write_and_read(quality.rating_quarantine(_ratings(spark, tables_dir), _movies(spark, tables_dir)), path)
 
 
 def duplicate_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows occurring more than once, with their copy counts."""
-    from reelscope.plans import quality
     return quality.duplicate_rating_rows(_ratings(spark, tables_dir))
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings naming movies missing from the catalogue, per missing movie."""
-    from reelscope.plans import quality
     return quality.orphan_ratings(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
 
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue movies without any rating row."""
-    from reelscope.plans import quality
     return quality.unrated_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def rating_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the raw score texts."""
-    from reelscope.plans import quality
     return quality.rating_score_profile(_ratings(spark, tables_dir))
 
 
 def catalogue_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows the stored tables would refuse, with the reason."""
-    from reelscope.plans import quality
     return quality.catalogue_constraint_check(_movies(spark, tables_dir))
 
 
@@ -100,25 +109,21 @@ def catalogue_constraint_check(spark: SparkSession, tables_dir: str) -> DataFram
 
 def title_year_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie titles split into name and release year or year range."""
-    from reelscope.plans import catalogue
     return catalogue.title_year_parse(_movies(spark, tables_dir))
 
 
 def movie_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per movie and genre tag occurrence."""
-    from reelscope.plans import catalogue
     return catalogue.movie_genre_bridge(_movies(spark, tables_dir))
 
 
 def genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies per pair of co-occurring genre tags."""
-    from reelscope.plans import catalogue
     return catalogue.genre_pair_counts(_movies(spark, tables_dir))
 
 
 def genre_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies and rating rows per genre tag."""
-    from reelscope.plans import catalogue
     return catalogue.genre_rating_counts(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
@@ -126,67 +131,56 @@ def genre_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct raters per movie."""
-    from reelscope.plans import activity
     return activity.movie_distinct_raters(_ratings(spark, tables_dir))
 
 
 def most_active_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k users with the most rating rows."""
-    from reelscope.plans import activity
     return activity.most_active_users(_ratings(spark, tables_dir), k=k)
 
 
 def movie_popularity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rated movie ranked by its rating rows."""
-    from reelscope.plans import activity
     return activity.movie_popularity_rank(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
 
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-rater activity, mean valid score and active period."""
-    from reelscope.plans import activity
     return activity.user_rating_stats(_ratings(spark, tables_dir))
 
 
 def monthly_rating_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating activity per calendar month."""
-    from reelscope.plans import activity
     return activity.monthly_rating_volume(_ratings(spark, tables_dir))
 
 
 def movie_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating counts per movie and calendar month."""
-    from reelscope.plans import activity
     return activity.movie_monthly_counts(_ratings(spark, tables_dir))
 
 
 def movie_yearly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and mean valid score per movie and rating year."""
-    from reelscope.plans import activity
     return activity.movie_yearly_average(_ratings(spark, tables_dir))
 
 
 def genre_yearly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean valid score per genre tag and rating year."""
-    from reelscope.plans import activity
     return activity.genre_yearly_average(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rater and genre tag: pairs and mean valid score."""
-    from reelscope.plans import activity
     return activity.user_genre_profile(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def movie_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per movie and valid score."""
-    from reelscope.plans import activity
     return activity.movie_score_histogram(_ratings(spark, tables_dir))
 
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall distribution of valid scores."""
-    from reelscope.plans import activity
     return activity.score_distribution(_ratings(spark, tables_dir))
 
 
@@ -195,20 +189,17 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_best_rated(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
                      k: int = reports.DEFAULT_K) -> DataFrame:
     """Per genre tag, the k best-rated movies with enough ratings."""
-    from reelscope.plans import rankings
     return rankings.genre_best_rated(_movies(spark, tables_dir), _ratings(spark, tables_dir), min_count, k)
 
 
 def genre_most_rated(spark: SparkSession, tables_dir: str, k: int = reports.DEFAULT_K) -> DataFrame:
     """Per genre tag, the k most-rated movies."""
-    from reelscope.plans import rankings
     return rankings.genre_most_rated(_movies(spark, tables_dir), _ratings(spark, tables_dir), k)
 
 
 def release_year_best_rated(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
                             k: int = reports.DEFAULT_K) -> DataFrame:
     """Per release year, the k best-rated movies with enough ratings."""
-    from reelscope.plans import rankings
     return rankings.release_year_best_rated(_movies(spark, tables_dir), _ratings(spark, tables_dir),
                                             min_count, k)
 
@@ -217,26 +208,22 @@ def release_year_best_rated(spark: SparkSession, tables_dir: str, min_count: int
 
 def latest_rating_per_pair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ratings deduplicated to the latest per (user, movie), written to a table."""
-    from reelscope.plans import history
     path = out_dir or work_path(spark, "latest_rating_per_pair")
     return _write_and_read(history.latest_rating_per_pair(_ratings(spark, tables_dir)), path)
 
 
 def rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-rated (user, movie) pairs with first and latest rating."""
-    from reelscope.plans import history
     return history.rating_changes(_ratings(spark, tables_dir))
 
 
 def movie_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower median valid score per movie."""
-    from reelscope.plans import history
     return history.movie_median_rating(_ratings(spark, tables_dir))
 
 
 def user_rating_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
     """Sessions of rating activity per user, split at gaps longer than ``gap`` seconds."""
-    from reelscope.plans import history
     return history.user_rating_sessions(_ratings(spark, tables_dir), gap=gap)
 
 
@@ -248,8 +235,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_movie_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed catalogue rows from the landing CSV files; bad lines go to quarantine."""
-    from reelscope.sinks.versioned import TableSet
-    from reelscope.sources.landing import load_movie_lines
     loaded = load_movie_lines(_lines(spark, tables_dir))
     tables = TableSet(spark, out_dir or work_path(spark, "load_movie_export"))
     tables.commit(replace={"movies": loaded.rows, "quarantine": loaded.quarantine})
@@ -258,8 +243,6 @@ def load_movie_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def load_rating_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rating rows from the landing CSV files; bad lines go to quarantine."""
-    from reelscope.sinks.versioned import TableSet
-    from reelscope.sources.landing import load_rating_lines
     loaded = load_rating_lines(_lines(spark, tables_dir))
     tables = TableSet(spark, out_dir or work_path(spark, "load_rating_export"))
     tables.commit(replace={"ratings": loaded.rows, "quarantine": loaded.quarantine})
@@ -272,23 +255,19 @@ def incremental_export_load(spark: SparkSession, tables_dir: str, out_dir: str |
 
     Rerunning with the same ``out_dir`` skips every path already loaded.
     """
-    from reelscope.plans.loading import LOADED_COLUMNS, incremental_rating_load
-    from reelscope.sinks.versioned import TableSet
     tables = TableSet(spark, out_dir or work_path(spark, "incremental_export_load"))
-    incremental_rating_load(_lines(spark, tables_dir), tables, drops)
+    loading.incremental_rating_load(_lines(spark, tables_dir), tables, drops)
     loaded = tables.read("ratings")
     if loaded is None:
         return spark.createDataFrame([], "file string, line_no bigint, userId bigint, movieId bigint, "
                                          "rating string, timestamp bigint")
-    return loaded.select(*LOADED_COLUMNS)
+    return loaded.select(*loading.LOADED_COLUMNS)
 
 
 def latest_movie_catalogue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalogue merged with every loaded catalogue drop, written as a new table version."""
-    from reelscope.plans.loading import latest_movie_catalogue as merge
-    from reelscope.sinks.versioned import TableSet
-    from reelscope.sources.landing import load_movie_lines
-    merged = merge(_movies(spark, tables_dir), load_movie_lines(_lines(spark, tables_dir)).rows)
+    drops = load_movie_lines(_lines(spark, tables_dir)).rows
+    merged = loading.latest_movie_catalogue(_movies(spark, tables_dir), drops)
     tables = TableSet(spark, out_dir or work_path(spark, "latest_movie_catalogue"))
     tables.commit(replace={"movies": merged})
     return tables.read("movies")
@@ -306,8 +285,6 @@ def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def _publish_one(spark, tables_dir, report, out_dir, now, batch_fn):
-    from reelscope.plans import publishing
-    from reelscope.sinks.versioned import TableSet
     tables = TableSet(spark, out_dir or work_path(spark, f"publish_{report}"))
     after = publishing.publish(tables, _stored(spark, tables_dir), {report: batch_fn()}, now)
     return after[publishing.TABLES[report]]
@@ -317,7 +294,6 @@ def publish_best_rated(spark: SparkSession, tables_dir: str, min_count: int = re
                        k: int = reports.DEFAULT_K, now: _dt.datetime = DEFAULT_RUN_TIME,
                        out_dir: str | None = None) -> DataFrame:
     """Best-rated batch checked, converted and replaced by key into the stored table."""
-    from reelscope.plans import publishing
     return _publish_one(spark, tables_dir, "best_rated", out_dir, now, lambda: publishing.best_rated_batch(
         _movies(spark, tables_dir), _ratings(spark, tables_dir), min_count, k))
 
@@ -325,7 +301,6 @@ def publish_best_rated(spark: SparkSession, tables_dir: str, min_count: int = re
 def publish_tag_average(spark: SparkSession, tables_dir: str, now: _dt.datetime = DEFAULT_RUN_TIME,
                         out_dir: str | None = None) -> DataFrame:
     """Tag-average batch checked, converted and replaced by key into the stored table."""
-    from reelscope.plans import publishing
     return _publish_one(spark, tables_dir, "tag_average", out_dir, now, lambda: publishing.tag_average_batch(
         _movies(spark, tables_dir), _ratings(spark, tables_dir)))
 
@@ -333,7 +308,6 @@ def publish_tag_average(spark: SparkSession, tables_dir: str, now: _dt.datetime
 def publish_most_rated(spark: SparkSession, tables_dir: str, k: int = reports.DEFAULT_K,
                        now: _dt.datetime = DEFAULT_RUN_TIME, out_dir: str | None = None) -> DataFrame:
     """Most-rated batch checked, converted and replaced by key into the stored table."""
-    from reelscope.plans import publishing
     return _publish_one(spark, tables_dir, "most_rated", out_dir, now, lambda: publishing.most_rated_batch(
         _movies(spark, tables_dir), _ratings(spark, tables_dir), k))
 
@@ -342,8 +316,6 @@ def publish_reports(spark: SparkSession, tables_dir: str, min_count: int = repor
                     k: int = reports.DEFAULT_K, now: _dt.datetime = DEFAULT_RUN_TIME,
                     out_dir: str | None = None) -> DataFrame:
     """The whole job: all three reports from one fact scan, checked, then committed together."""
-    from reelscope.plans import publishing
-    from reelscope.sinks.versioned import TableSet
     root = out_dir or work_path(spark, "publish_reports")
     tables = TableSet(spark, root)
     return publishing.publish_reports(_movies(spark, tables_dir), _ratings(spark, tables_dir), tables,
@@ -354,7 +326,6 @@ def publish_reports(spark: SparkSession, tables_dir: str, min_count: int = repor
 def publish_change_report(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
                           k: int = reports.DEFAULT_K) -> DataFrame:
     """Which keys each report batch would insert, update, leave unchanged or keep."""
-    from reelscope.plans import publishing
     return publishing.change_report(_movies(spark, tables_dir), _ratings(spark, tables_dir),
                                     _stored(spark, tables_dir), min_count, k)
 
@@ -362,7 +333,6 @@ def publish_change_report(spark: SparkSession, tables_dir: str, min_count: int =
 def export_reports_csv(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
                        k: int = reports.DEFAULT_K, out_dir: str | None = None) -> DataFrame:
     """The three reports written as headed CSV files and read back."""
-    from reelscope.plans import publishing
     return publishing.export_reports_csv(_movies(spark, tables_dir), _ratings(spark, tables_dir),
                                          out_dir or work_path(spark, "export_reports_csv"), min_count, k)
 
@@ -371,38 +341,32 @@ def export_reports_csv(spark: SparkSession, tables_dir: str, min_count: int = re
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct raters per movie, in bounded memory per movie."""
-    from reelscope.plans import sketches
     return sketches.approx_distinct_raters(_ratings(spark, tables_dir))
 
 
 def approx_monthly_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct active raters per calendar month."""
-    from reelscope.plans import sketches
     return sketches.approx_monthly_distinct_users(_ratings(spark, tables_dir))
 
 
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median valid score per movie."""
-    from reelscope.plans import sketches
     return sketches.approx_median_rating(_ratings(spark, tables_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate deciles of all valid scores."""
-    from reelscope.plans import sketches
     return sketches.approx_score_quantiles(_ratings(spark, tables_dir))
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str, phi: float = 0.01) -> DataFrame:
     """Movies holding at least a ``phi`` share of all rating rows."""
-    from reelscope.plans import sketches
     return sketches.approx_heavy_hitter_movies(_ratings(spark, tables_dir), phi=phi)
 
 
 def stratified_rating_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                              seed: int = 42) -> DataFrame:
     """A reproducible sample keeping the same fraction of every movie's ratings."""
-    from reelscope.plans import sketches
     return sketches.stratified_rating_sample(_ratings(spark, tables_dir), fraction=fraction, seed=seed)
 
 
@@ -410,31 +374,26 @@ def stratified_rating_sample(spark: SparkSession, tables_dir: str, fraction: flo
 
 def rating_baseline_biases(spark: SparkSession, tables_dir: str, lam: float = 10.0) -> DataFrame:
     """Global mean plus regularised user and movie offsets fitted to the latest valid scores."""
-    from reelscope.plans import recommend
     return recommend.rating_baseline_biases(_ratings(spark, tables_dir), lam=lam)
 
 
 def rating_prediction(spark: SparkSession, tables_dir: str, lam: float = 10.0) -> DataFrame:
     """Predicted scores for later (user, movie) pairs, learned from earlier ones."""
-    from reelscope.plans import recommend
     return recommend.rating_prediction(_ratings(spark, tables_dir), lam=lam)
 
 
 def top_n_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Ten unrated catalogue movies per rater, judged on a time split."""
-    from reelscope.plans import recommend
     return recommend.top_n_recommendations(_ratings(spark, tables_dir), _movies(spark, tables_dir), n=n)
 
 
 def user_genre_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Raters grouped into k clusters by genre taste."""
-    from reelscope.plans import recommend
     return recommend.user_genre_clusters(_ratings(spark, tables_dir), _movies(spark, tables_dir), k=k)
 
 
 def similar_movies_by_factors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Nearest movies in a learned latent factor space."""
-    from reelscope.plans import recommend
     return recommend.similar_movies_by_factors(_ratings(spark, tables_dir), _movies(spark, tables_dir), k=k)
 
 
@@ -442,30 +401,25 @@ def similar_movies_by_factors(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def movie_co_rating_counts(spark: SparkSession, tables_dir: str, min_co: int = 20) -> DataFrame:
     """Movie pairs rated by at least ``min_co`` of the same users."""
-    from reelscope.plans import similarity
     return similarity.movie_co_rating_counts(_ratings(spark, tables_dir), min_co)
 
 
 def movie_cosine_similarity(spark: SparkSession, tables_dir: str, min_co: int = 20) -> DataFrame:
     """Cosine similarity of movies' score vectors, for pairs with enough shared raters."""
-    from reelscope.plans import similarity
     return similarity.movie_cosine_similarity(_ratings(spark, tables_dir), min_co)
 
 
 def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the graph linking users to the movies they rated."""
-    from reelscope.plans import graph
     return graph.rating_graph_components(_ratings(spark, tables_dir))
 
 
 def bayesian_best_rated(spark: SparkSession, tables_dir: str, prior_count: int = 100,
                         k: int = reports.DEFAULT_K) -> DataFrame:
     """The k best movies by mean score damped towards the overall mean."""
-    from reelscope.plans import rankings
     return rankings.bayesian_best_rated(_movies(spark, tables_dir), _ratings(spark, tables_dir), prior_count, k)
 
 
 def rerating_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie, how re-raters moved their scores between first and latest rating."""
-    from reelscope.plans import history
     return history.rerating_shift(_ratings(spark, tables_dir))
