@@ -77,8 +77,8 @@ def first_arrivals(parsed: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, "_f.arrived_at", *[f"_f.{c}" for c in cols]))
 
 
-def quarantine_reason(parsed: DataFrame) -> Column:
-    """Why a record did not parse."""
+def quarantine_reason() -> Column:
+    """Why a record did not parse: null value, fewer than four fields, or a field that is not an integer."""
     f = _fields(F.col("value"))
     return (F.when(F.col("value").isNull(), "null_value")
             .when(F.size(f) < 4, "missing_field")

@@ -88,7 +88,7 @@ def ingest_batch(tables: TableSet, late_limit: int | None = None) -> Callable[[D
         firsts = firsts.persist()
         clean = firsts.where("_ok").select("topic", *CLEAN_COLUMNS)
         bad = firsts.where("NOT _ok").select("topic", "part_no", "record_offset", "value", "arrived_at",
-                                             quarantine_reason(firsts).alias("reason"))
+                                             quarantine_reason().alias("reason"))
         append = {"clean": clean, "quarantine": bad}
         if late_limit is not None:
             append["late"] = (clean.select("part_no", "record_offset", "movieId", "event_time", "arrived_at",
