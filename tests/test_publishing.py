@@ -37,6 +37,7 @@ def test_keyed_replace_keeps_other_keys_and_renumbers(spark):
 
 
 def _small(spark):
+    # Made-up catalogue, ratings and stored tables for the test; title 2 is one character too long.
     movies = spark.createDataFrame([(1, "Alpha (2001)", "Drama"), (2, "B" * 101, "Drama"),
                                     (3, "Gamma (2003)", "Comedy")], "movieId long, title string, genres string")
     ratings = spark.createDataFrame([(1, 1, "4.0", 1), (2, 1, "4.5", 2), (1, 2, "5.0", 3), (1, 3, "3.0", 4)],
@@ -101,6 +102,7 @@ def test_publish_reports_reads_facts_once_and_commits_together(spark, scratch_di
 
 
 def test_export_csv_round_trips_titles(spark, scratch_dir):
+    # Made-up titles for the test: quotes, commas, outer spaces, a line break, empty text, non-Latin.
     movies = spark.createDataFrame([(1, 'Say "Hi", Bob (2001)', "A|"), (2, " padded ", "B"),
                                     (3, "Line\nbreak", "C"), (4, "", "D"), (5, "Ωμέγα 🎬 (2003)", "E")],
                                    "movieId long, title string, genres string")

@@ -9,6 +9,8 @@ from reelscope import jobs
 from reelscope.plans import reports
 from tests.conftest import assert_same_rows, duckdb_frame
 
+# Made-up catalogue and ratings for the test, with odd rows: a bad score, a null score,
+# a repeat, a padded score, a movie missing from the catalogue and a null movieId.
 MOVIES = [(1, "Alpha (2001)", "Drama|Comedy"), (2, "Beta, The (2002)", "Drama"),
           (3, "Gamma (2003)", "(no genres listed)"), (4, "Delta (2004)", None),
           (5, "Unrated (2005)", "Western"), (10, "Kappa (2010)", "Comedy|Comedy")]

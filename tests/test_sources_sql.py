@@ -18,6 +18,7 @@ from tests.conftest import data_root
 
 
 def test_csv_binds_by_position_and_keeps_quotes(spark, scratch_dir):
+    # A made-up CSV file for the test: a renamed header, quoting, a short and a long row.
     path = os.path.join(scratch_dir, "movies.csv")
     with open(path, "w") as out:
         out.write('x,y,z\n2,"Say ""Hi"", Bob",p\n3,short\n4,long,p,extra\n')
