@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.scores import epoch_month, is_valid_time, valid_score
+from reelscope.session import cut_lineage
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
@@ -63,11 +64,16 @@ def approx_score_quantiles(ratings: DataFrame, accuracy: int = 100000) -> DataFr
 
 
 def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters."""
+    """Per-partition Misra-Gries summary with at most ``k`` counters, plus the partition's row count.
+
+    The row count comes as one row with a null movieId.
+    """
 
     def summarize(batches):
         counters = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             ids = pdf["movieId"].dropna().astype("int64")
             if ids.empty:
                 continue
@@ -75,7 +81,10 @@ def _misra_gries(k: int):
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"movieId": counters.index.astype("int64"), "est": counters.values.astype("int64")})
+        summary = pd.DataFrame({"movieId": pd.array(counters.index.astype("int64"), dtype="Int64"),
+                                "est": counters.values.astype("int64")})
+        total = pd.DataFrame({"movieId": pd.array([None], dtype="Int64"), "est": [rows]})
+        yield pd.concat([summary, total], ignore_index=True)
 
     return summarize
 
@@ -87,10 +96,13 @@ def approx_heavy_hitter_movies(ratings: DataFrame, phi: float = 0.01, epsilon: f
     ``phi * N`` is reported, and none below ``(phi - epsilon) * N``.
     """
     k = math.ceil(1 / epsilon)
-    total = ratings.count()
     summaries = ratings.select("movieId").mapInPandas(_misra_gries(k), "movieId long, est long")
-    merged = summaries.groupBy("movieId").agg(F.sum("est").alias("est"))
-    return merged.where(F.col("est") >= F.lit((phi - epsilon) * total)).select("movieId", "est")
+    # At most k + 1 rows per partition; one pass over the ratings gives the summaries and N.
+    merged = cut_lineage(summaries.groupBy("movieId").agg(F.sum("est").alias("est")))
+    total = merged.where(F.col("movieId").isNull()).first()
+    n = total["est"] if total is not None else 0
+    return (merged.where(F.col("movieId").isNotNull() & (F.col("est") >= F.lit((phi - epsilon) * n)))
+            .select("movieId", "est"))
 
 
 def stratified_rating_sample(ratings: DataFrame, fraction: float = 0.1, seed: int = 42,
