@@ -29,11 +29,11 @@ def rating_stats(ratings: DataFrame, key: str | list[str] = "movieId",
     score makes the sum and the mean NaN.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    score = score_number(rating)
-    return (ratings.groupBy(*keys)
+    scored = ratings.select(*keys, score_number(rating).alias("_score"))
+    return (scored.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("ratingCnt"),
-                 F.count(score).alias("scoreCnt"),
-                 F.sum(score).alias("scoreSum"))
+                 F.count("_score").alias("scoreCnt"),
+                 F.sum("_score").alias("scoreSum"))
             .withColumn("avgRating", mean_of("scoreSum", "scoreCnt")))
 
 
