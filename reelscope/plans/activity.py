@@ -66,15 +66,15 @@ def movie_popularity_rank(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per rater: rows, distinct movies, valid-score count and mean, valid time span."""
-    s = valid_score("rating")
-    t = F.when(is_valid_time("timestamp"), F.col("timestamp"))
-    return ratings.groupBy("userId").agg(
+    scored = ratings.select("userId", "movieId", valid_score("rating").alias("_s"),
+                            F.when(is_valid_time("timestamp"), F.col("timestamp")).alias("_t"))
+    return scored.groupBy("userId").agg(
         F.count(F.lit(1)).alias("ratingCnt"),
         F.countDistinct("movieId").alias("movies"),
-        F.count(s).alias("scoreCnt"),
-        F.avg(s).alias("avgScore"),
-        epoch_timestamp(F.min(t)).alias("first_time"),
-        epoch_timestamp(F.max(t)).alias("last_time"))
+        F.count("_s").alias("scoreCnt"),
+        F.avg("_s").alias("avgScore"),
+        epoch_timestamp(F.min("_t")).alias("first_time"),
+        epoch_timestamp(F.max("_t")).alias("last_time"))
 
 
 def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
@@ -106,10 +106,10 @@ def genre_yearly_average(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Ratings are reduced to one row per movie and year before the tag join.
     """
-    s = valid_score("rating")
     per_movie_year = (ratings.where(F.col("movieId").isNotNull() & is_valid_time("timestamp"))
-                      .groupBy("movieId", epoch_year("timestamp").alias("year"))
-                      .agg(F.count(F.lit(1)).alias("_rows"), F.count(s).alias("_n"), F.sum(s).alias("_s")))
+                      .select("movieId", epoch_year("timestamp").alias("year"), valid_score("rating").alias("_v"))
+                      .groupBy("movieId", "year")
+                      .agg(F.count(F.lit(1)).alias("_rows"), F.count("_v").alias("_n"), F.sum("_v").alias("_s")))
     tags = explode_tags(movies.select("movieId", "genres"), "genres", "tag")
     return (tags.join(per_movie_year, "movieId")
             .groupBy(F.col("tag").alias("genres"), "year")
@@ -123,10 +123,10 @@ def user_genre_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     Ratings collapse to one row per (user, movie) first; the join to tags is
     then keyed by movie, with adaptive execution splitting a hot movie.
     """
-    s = valid_score("rating")
     per_pair = (ratings.where(F.col("movieId").isNotNull())
+                .select("userId", "movieId", valid_score("rating").alias("_v"))
                 .groupBy("userId", "movieId")
-                .agg(F.count(F.lit(1)).alias("_rows"), F.count(s).alias("_n"), F.sum(s).alias("_s")))
+                .agg(F.count(F.lit(1)).alias("_rows"), F.count("_v").alias("_n"), F.sum("_v").alias("_s")))
     tags = explode_tags(movies.select("movieId", "genres"), "genres", "tag")
     return (per_pair.join(tags, "movieId")
             .groupBy("userId", F.col("tag").alias("genres"))
