@@ -9,9 +9,11 @@ bitsets are walked back for the number of pieces of each length.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens l
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 _ID_BYTES = 4
+# Byte-level vocabularies name bytes that don't print by the characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_NAMES = dict(zip(_HIDDEN, range(256, 256 + len(_HIDDEN))))
 
 
 def fullest_choice(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -139,8 +144,15 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         self.max_words, self.known = max_words, {"": b""}
 
+    def _merge_letters(self, words: list[str]) -> None:
+        """Words of nothing but letters need no further splitting, only their bytes' names in the vocabulary."""
+        for w in words:
+            named = w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_NAMES)
+            self.known[w] = array("I", [t.id for t in self.merge(named)]).tobytes()
+
     def _encode(self, words: list[str]) -> None:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
@@ -152,7 +164,10 @@ class TextEncoder:
         parts = {w for w in words if w not in split}
         parts.update(split.values())
         parts.update(w[len(s):] for w, s in split.items())
-        self._encode([p for p in parts if p not in self.known])
+        parts = parts.difference(self.known)
+        plain = {p for p in parts if p.isalpha() and is_normalized("NFC", p)}
+        self._merge_letters(list(plain))
+        self._encode(list(parts - plain))
         self.known.update((w, self.known[s] + self.known[w[len(s):]]) for w, s in split.items())
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
