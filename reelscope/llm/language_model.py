@@ -95,8 +95,16 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame, known: int, frequent: int, classes: int) -> Vocabulary:
-    """Bounded tables for the driver: the ``known`` most frequent words and one total for each class."""
-    top = counts.orderBy(F.desc("n"), "word").limit(known).toPandas()
+    """Bounded tables for the driver: at most ``known`` of the most frequent words and one total for each class."""
+    level = F.floor(F.log2("n") * 16).cast("int")
+    above = 0  # the lowest level from which on words are few enough
+    lowest = 10_000
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        above += row["count"]
+        if above > known:
+            break
+        lowest = row["level"]
+    top = counts.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     of_class = (F.crc32(F.substring("word", -2, 2)) % classes).cast("int").alias("class")
     totals = counts.groupBy(of_class).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     words, count = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
@@ -118,12 +126,6 @@ def contexts(symbol: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarr
     return one, two
 
 
-def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    order = np.argsort(at.astype(np.int16), kind="stable")  # numpy sorts short integers in linear time
-    first = np.flatnonzero(np.diff(at[order], prepend=-1))
-    total[at[order][first]] += np.add.reduceat(rows[order], first)
-
-
 class Model:
     """Vectors of the word before, the word two before and the predicted symbol, and the symbols' biases, side by side."""
 
@@ -141,21 +143,25 @@ class Model:
 
     def train(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, samples: int = 16, batch: int = 8192, rate: float = 0.05) -> None:
         """Noise-contrastive estimation with Adagrad steps: tell each target from ``samples`` draws by corpus share."""
-        before, further, output, bias = self.parts(self.table)
         odds = np.log(samples * self.noise).astype(np.float32)
+        d = self.size
         for at in range(0, len(target), batch):
             a, b, t = one[at:at + batch], two[at:at + batch], target[at:at + batch]
             drawn = self.rng.choice(len(self.noise), samples, p=self.noise)
-            guess = before[a] + further[b]
-            right = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, output[t]) + bias[t] - odds[t]))
-            wrong = -1 / (1 + np.exp(-(guess @ output[drawn].T + bias[drawn] - odds[drawn])))
+            before, further, output, bias = map(np.ascontiguousarray, self.parts(self.table))
+            guess, wanted = before.take(a, 0) + further.take(b, 0), output.take(t, 0)
+            right = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, wanted) + bias.take(t) - odds.take(t)))
+            wrong = -1 / (1 + np.exp(odds[drawn] - bias[drawn] - guess @ output[drawn].T))
+            back = right[:, None] * wanted + wrong @ output[drawn]
             slope = np.zeros_like(self.table)
-            g_before, g_further, g_output, _ = self.parts(slope)
-            back = right[:, None] * output[t] + wrong @ output[drawn]
-            _add_rows(g_before, a, back)
-            _add_rows(g_further, b, back)
-            _add_rows(slope[:, 2 * self.size:], t, np.column_stack([right[:, None] * guess, right]))
-            np.add.at(slope[:, 2 * self.size:], drawn, np.column_stack([wrong.T @ guess, wrong.sum(0)]))
+            guess_right = np.empty((len(t), d + 1), np.float32)
+            np.multiply(guess, right[:, None], out=guess_right[:, :d])
+            guess_right[:, d] = right
+            for columns, symbol, rows in ((slice(0, d), a, back), (slice(d, 2 * d), b, back), (slice(2 * d, None), t, guess_right)):
+                order = np.argsort(symbol.astype(np.int16), kind="stable")  # numpy sorts short integers in linear time
+                first = np.flatnonzero(np.diff(symbol.take(order), prepend=-1))
+                slope[symbol.take(order.take(first)), columns] = np.add.reduceat(rows.take(order, 0), first)
+            np.add.at(slope[:, 2 * d:], drawn, np.column_stack([wrong.T @ guess, wrong.sum(0)]))
             self.seen += slope * slope
             self.table += rate * slope / np.sqrt(self.seen)
 
@@ -165,8 +171,9 @@ class Model:
         return np.stack([np.log(np.exp((further + row) @ output.T + bias).sum(1)) for row in before])
 
     def log_probability(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
-        before, further, output, bias = self.parts(self.table)
-        return np.einsum("ij,ij->i", before[one] + further[two], output[target]) + bias[target] - normalisers[one, two]
+        before, further, output, bias = map(np.ascontiguousarray, self.parts(self.table))
+        weight = np.einsum("ij,ij->i", before.take(one, 0) + further.take(two, 0), output.take(target, 0))
+        return weight + bias.take(target) - normalisers[one, two]
 
 
 def trained_model(docs: DataFrame, vocab: Vocabulary, size: int = 16) -> Model:
@@ -194,14 +201,14 @@ def trained_model(docs: DataFrame, vocab: Vocabulary, size: int = 16) -> Model:
     return model
 
 
-def score_texts(docs: DataFrame, held_out: Column, known: int = 200_000, frequent: int = 448, classes: int = 64) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, known: int = 100_000, frequent: int = 448, classes: int = 64) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``doc_id, text``.
 
     Counts and the model come from all texts that aren't ``held_out``. ``score`` is the text's log10 probability
     under the model. ``base_score`` is that from word counts alone: the sum over tokens of
     ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``. ``n_known`` counts tokens that the training texts have.
 
-    Words beyond the ``known`` most frequent get their counts by a join, so no vocabulary has to fit in memory. A null or
+    Words beyond about the ``known`` most frequent get their counts by a join, so no vocabulary has to fit in memory. A null or
     empty text is its end alone. A row whose ``held_out`` is null is held out. Repeated rows are
     scored as often as they come; an empty table gives no rows.
     """
