@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.suffixes import prefix_keys
+from reelscope.llm.suffixes import linear_order, prefix_keys
 
 SPACE = "▁"  # stands for a space in the vocabulary
-TEXTS_AT_ONCE = 2000
+SIGNS = ".,;:!?|%*&$#)\""
+TEXTS_AT_ONCE = 1000
 
 
 def _points(text: str) -> np.ndarray:
@@ -29,7 +30,7 @@ def _points(text: str) -> np.ndarray:
 class PieceCodec:
     """Encodes with a byte-pair vocabulary with byte fallback, as the model file at ``path`` describes it."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=path)
         self.max_words, self.known = max_words, {}
@@ -38,6 +39,7 @@ class PieceCodec:
         if any(SPACE in p.lstrip(SPACE) for p in pieces.values()):
             raise ValueError("the vocabulary has pieces that reach from one word into the next")
         self.byte_ids = np.array([i for i in size if model.is_byte(i)], "<u4")
+        self.neighbours = {p[i:i + 2] for p in pieces.values() for i in range(len(p) - 1)}
         self.bytes_of = {i: p.replace(SPACE, " ").encode() for i, p in pieces.items()}
         self.bytes_of |= {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.letters = {p: i for i, p in pieces.items() if len(p) == 1}
@@ -53,7 +55,7 @@ class PieceCodec:
     def _places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of a piece in ``codes``."""
         longest = self.codes.shape[1]
-        order = np.argsort(prefix_keys(codes, longest))
+        order = linear_order(prefix_keys(codes, longest))
         padded = np.concatenate([codes, np.zeros(longest, np.int64)])
         low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(codes))
 
@@ -84,24 +86,24 @@ class PieceCodec:
         symbol = np.where(known, self.letter_ids[np.minimum(code - 1, len(self.alphabet))], -1)
         word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=-1))
         start, piece = self._places(code)
-        order = np.argsort((word[start] << 42) | (self.priority[piece] << 27) | start)
-        start, piece = start[order], piece[order]
-        end = start + self.lengths[piece]
+        order = linear_order(start)
+        start, piece = start.take(order), piece.take(order)
+        end, rank = start + self.lengths.take(piece), self.priority.take(piece)
         first = np.ones(len(points), bool)
         while len(start):
             ordinal = np.cumsum(first)
-            within = ordinal[end - 1] - ordinal[start]
-            live = first[start] & first[end] & (within > 0)
-            start, end, piece, within = start[live], end[live], piece[live], within[live]
-            ready = np.flatnonzero(within == 1)
+            within = ordinal.take(end - 1) - ordinal.take(start)
+            live = np.flatnonzero(first.take(start) & first.take(end) & (within > 0))
+            start, end, piece, rank = start.take(live), end.take(live), piece.take(live), rank.take(live)
+            ready = np.flatnonzero(within.take(live) == 1)
             if not len(ready):
                 break
             # Of each word, the edges of its best rank; of a chain that overlaps, every other one from the left.
-            owner, rank = word[start[ready]], self.priority[piece[ready]]
-            head = np.flatnonzero(np.diff(owner, prepend=-1))
-            best = np.repeat(rank[head], np.diff(head, append=len(ready)))
-            ready = ready[rank == best]
-            place = ordinal[start[ready]]
+            head = np.flatnonzero(np.diff(word.take(start.take(ready)), prepend=-1))
+            ranks = rank.take(ready)
+            best = np.repeat(np.minimum.reduceat(ranks, head), np.diff(head, append=len(ready)))
+            ready = ready[ranks == best]
+            place = ordinal.take(start.take(ready))
             chain = np.flatnonzero(np.diff(place, prepend=-2) != 1)
             ready = ready[(np.arange(len(ready)) - np.repeat(chain, np.diff(chain, append=len(ready)))) % 2 == 0]
             symbol[start[ready]] = self.ids[piece[ready]]
@@ -121,26 +123,40 @@ class PieceCodec:
 
     @staticmethod
     def words(text: str) -> list[str]:
-        """Runs of spaces with the word behind them; the vocabulary wants a space before the text."""
+        """The words of a text, each of which has one space before it; longer runs of spaces are spelled out."""
         parts = text.replace(SPACE, " ").split(" ")
         if "" not in parts:
-            return [SPACE + p for p in parts]
+            return parts
         found, spaces = [], 0
         for p in parts if text else []:
             spaces += 1
             if p:
-                found.append(SPACE * spaces + p)
+                found.append(p if spaces == 1 else SPACE * spaces + p)
                 spaces = 0
         return found + [SPACE * spaces] if spaces else found
 
+    def _learn(self, words: set[str]) -> None:
+        """Signs at a word's end are encoded apart if no piece joins them to the letter before."""
+        cuts = {}
+        for w in words:
+            stem = w.rstrip(SIGNS)
+            if stem and stem != w and w[len(stem) - 1:len(stem) + 1] not in self.neighbours:
+                cuts[w] = stem, w[len(stem):]
+        new = list(words.difference(cuts).union(stem for stem, _ in cuts.values()).difference(self.known))
+        tails = list({tail for _, tail in cuts.values()})
+        ids = self.encode_words([w if w[0] == SPACE else SPACE + w for w in new] + tails)
+        self.known.update(zip(new, ids))
+        of_tail = dict(zip(tails, ids[len(new):]))
+        self.known.update((w, self.known[stem] + of_tail[tail]) for w, (stem, tail) in cuts.items())
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [self.words(t or "") for t in texts]
-        missing = set().union(*split).difference(self.known)
+        words = set().union(*split)
+        missing = words.difference(self.known)
         if missing:
             if len(self.known) > self.max_words:
-                self.known, missing = {}, set().union(*split)
-            new = list(missing)
-            self.known.update(zip(new, self.encode_words(new)))
+                self.known, missing = {}, words
+            self._learn(missing)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
