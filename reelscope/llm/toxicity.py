@@ -23,6 +23,7 @@ GAPS = [(a, b, 0.5 ** (a + b)) for a in range(3) for b in range(3)]
 LETTERS, START = 32, 31
 SIGNS = ".,;:!?|%*&$#()[]{}<>\"'`~^_=+/\\-"
 STEMS = (4, 5, 6, 7)
+TEXTS_AT_ONCE = 500
 
 
 def letters(word: str) -> np.ndarray:
@@ -103,15 +104,19 @@ class Classifier:
             scores += np.bincount(owner, self.weights[code], len(words)) * weight
         self.known.update(zip(words, scores.tolist()))
 
-    def margin(self, text: str | None) -> float:
-        """The score of the worst word; that of no word for an empty text."""
-        words = set((text or "").lower().split()) or {""}
-        missing = words.difference(self.known)
-        if missing:
-            if len(self.known) > self.max_words:
-                self.known, missing = {}, words
-            self._learn(list(missing))
-        return max(map(self.known.__getitem__, words))
+    def margins(self, texts: list[str | None]) -> list[float]:
+        """The score of each text's worst word; that of no word for an empty text."""
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            each = [set((t or "").lower().split()) or {""} for t in texts[at:at + TEXTS_AT_ONCE]]
+            words = set().union(*each)
+            missing = words.difference(self.known)
+            if missing:
+                if len(self.known) > self.max_words:
+                    self.known, missing = {}, words
+                self._learn(list(missing))
+            found += [max(map(self.known.__getitem__, e)) for e in each]
+        return found
 
     def calibrate(self, margins: np.ndarray, toxic: np.ndarray, limit: float) -> None:
         """Scores reach ``limit`` at the margin that parts the labelled texts best (F1)."""
@@ -180,7 +185,7 @@ def _margins(texts: DataFrame, model: Classifier) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([pa.array([shared.value.margin(t) for t in batch.column("text").to_pylist()], pa.float64()),
+            yield pa.record_batch([pa.array(shared.value.margins(batch.column("text").to_pylist()), pa.float64()),
                                    batch.column("toxic")], names=["margin", "toxic"])
 
     return texts.mapInArrow(run, "margin double, toxic int")
@@ -205,7 +210,7 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
         for batch in batches:
             doc = batch.column("doc")
             texts = doc.field(doc.type.get_field_index("text")).to_pylist()
-            yield pa.record_batch([doc, pa.array([shared.value.score(shared.value.margin(t)) for t in texts], pa.float64())], names=["doc", "score"])
+            yield pa.record_batch([doc, pa.array(list(map(shared.value.score, shared.value.margins(texts))), pa.float64())], names=["doc", "score"])
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, score double")
