@@ -141,7 +141,7 @@ class Model:
         d = self.size
         return table[:, :d], table[:, d:2 * d], table[:, 2 * d:3 * d], table[:, -1]
 
-    def train(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, samples: int = 16, batch: int = 8192, rate: float = 0.05) -> None:
+    def train(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, samples: int = 16, batch: int = 1024, rate: float = 0.1) -> None:
         """Noise-contrastive estimation with Adagrad steps: tell each target from ``samples`` draws by corpus share."""
         odds = np.log(samples * self.noise).astype(np.float32)
         d = self.size
