@@ -26,8 +26,9 @@ from reelscope.plans import (
     reports,
     similarity,
     sketches,
+    sql_reports,
 )
-from reelscope.session import work_path
+from reelscope.session import cut_lineage, work_path
 from reelscope.sinks.versioned import TableSet
 from reelscope.sources.landing import load_movie_lines, load_rating_lines
 from reelscope.sources.tables import read_table
@@ -122,6 +123,11 @@ def genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.genre_pair_counts(_movies(spark, tables_dir))
 
 
+def tag_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often pairs of genre tags stand together than by chance."""
+    return sql_reports.tag_pair_lift(_movies(spark, tables_dir))
+
+
 def genre_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies and rating rows per genre tag."""
     return catalogue.genre_rating_counts(_movies(spark, tables_dir), _ratings(spark, tables_dir))
@@ -327,7 +333,8 @@ def publish_change_report(spark: SparkSession, tables_dir: str, min_count: int =
                           k: int = reports.DEFAULT_K) -> DataFrame:
     """Which keys each report batch would insert, update, leave unchanged or keep."""
     return publishing.change_report(_movies(spark, tables_dir), _ratings(spark, tables_dir),
-                                    _stored(spark, tables_dir), min_count, k)
+                                    _stored(spark, tables_dir), min_count, k,
+                                    stats=cut_lineage(movie_rating_stats(spark, tables_dir)))
 
 
 def export_reports_csv(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,

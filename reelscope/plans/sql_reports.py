@@ -1,39 +1,25 @@
-"""The three reports as Spark SQL over named views.
+"""Analyses written in SQL over named views.
 
-:func:`sql_over_views` names DataFrames as temporary views and runs a query
-over them with named parameters, so the SQL form and the DataFrame form of a
-report can be run side by side; Catalyst plans both the same way.
+:func:`sql_over_views` names DataFrames as temporary views and runs a query over them with named parameters.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark SQL forms of the reports; :min_count and :k are named parameters.
-BEST_RATED_ITEMS_SPARK_SQL = """
-WITH stats AS (
-  SELECT movieId, count(*) AS rating_cnt, avg(try_cast(trim(rating) AS DOUBLE)) AS avg_rating
-  FROM ratings GROUP BY movieId HAVING count(*) >= :min_count),
-winners AS (
-  SELECT movieId, avg_rating FROM stats
-  ORDER BY avg_rating DESC NULLS LAST, movieId ASC NULLS LAST LIMIT :k)
-SELECT m.movieId, m.title, w.avg_rating AS avgRating
-FROM winners w JOIN movies m ON m.movieId = w.movieId
-"""
-
-TAG_AVERAGE_RATING_SPARK_SQL = """
-SELECT t.genres, avg(try_cast(trim(r.rating) AS DOUBLE)) AS avgRating
-FROM (SELECT movieId, explode(split(genres, '[|]', -1)) AS genres FROM movies) t
-JOIN ratings r ON r.movieId = t.movieId
-GROUP BY t.genres
-"""
-
-MOST_RATED_ITEMS_SPARK_SQL = """
-WITH counts AS (SELECT movieId, count(*) AS rating_cnt FROM ratings GROUP BY movieId),
-winners AS (SELECT movieId, rating_cnt FROM counts
-            ORDER BY rating_cnt DESC, movieId ASC NULLS LAST LIMIT :k)
-SELECT m.movieId, m.title, w.rating_cnt AS ratingCnt
-FROM winners w JOIN movies m ON m.movieId = w.movieId
+# How much more often two tags stand together than if movies got their tags independently.
+TAG_PAIR_LIFT_SQL = """
+WITH listed AS (
+  SELECT array_distinct(split(genres, '[|]', -1)) AS tags FROM catalogue WHERE genres IS NOT NULL),
+single AS (
+  SELECT tag, count(*) AS carriers FROM listed LATERAL VIEW explode(tags) AS tag GROUP BY tag),
+together AS (
+  SELECT tag_a, tag_b, count(*) AS movies
+  FROM listed LATERAL VIEW explode(tags) AS tag_a LATERAL VIEW explode(tags) AS tag_b
+  WHERE tag_a < tag_b GROUP BY tag_a, tag_b)
+SELECT p.tag_a, p.tag_b, p.movies,
+       CAST(p.movies AS DOUBLE) * (SELECT count(*) FROM listed) / (CAST(a.carriers AS DOUBLE) * b.carriers) AS lift
+FROM together p JOIN single a ON a.tag = p.tag_a JOIN single b ON b.tag = p.tag_b
 """
 
 
@@ -42,3 +28,8 @@ def sql_over_views(spark: SparkSession, sql: str, args: dict | None = None, **ta
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql, args=args or {})
+
+
+def tag_pair_lift(movies: DataFrame) -> DataFrame:
+    """``tag_a, tag_b, movies, lift`` for each pair of different tags that some movie carries together."""
+    return sql_over_views(movies.sparkSession, TAG_PAIR_LIFT_SQL, catalogue=movies.select("genres"))

@@ -1,4 +1,4 @@
-"""CSV scans with a declared schema, and the SQL forms of the reports against the DataFrame forms."""
+"""CSV scans with a declared schema, and analyses in SQL."""
 
 from __future__ import annotations
 
@@ -45,19 +45,7 @@ def test_csv_round_trip_of_the_tables(spark, scratch_dir):
     assert a == b
 
 
-def test_sql_forms_agree_with_dataframe_forms(spark):
-    tables = os.path.join(data_root(), "sf0.01")
-    movies = spark.read.parquet(f"{tables}/movies.parquet")
-    ratings = spark.read.parquet(f"{tables}/ratings.parquet")
-    args = {"min_count": 30, "k": 10}
-    pairs = [
-        (sql_reports.BEST_RATED_ITEMS_SPARK_SQL, reports.best_rated_items(movies, ratings, 30, 10)),
-        (sql_reports.MOST_RATED_ITEMS_SPARK_SQL, reports.most_rated_items(movies, ratings, 10)),
-        (sql_reports.TAG_AVERAGE_RATING_SPARK_SQL, reports.tag_average_rating(movies, ratings)),
-    ]
-    for sql, frame in pairs:
-        got = sql_reports.sql_over_views(spark, sql, args, movies=movies, ratings=ratings)
-        key, value = got.columns[0], got.columns[-1]
-        g = {r[0]: repr(round(r[-1], 9)) for r in got.select(key, F.col(value)).collect()}
-        e = {r[0]: repr(round(r[-1], 9)) for r in frame.select(key, value).collect()}
-        assert g == e
+def test_tag_pair_lift_counted_by_hand(spark):
+    rows = [(1, "A|B"), (2, "B|A|A"), (3, "A"), (4, "C|"), (5, None), (6, "B|C")]
+    found = {tuple(r) for r in sql_reports.tag_pair_lift(spark.createDataFrame(rows, "movieId long, genres string")).collect()}
+    assert found == {("A", "B", 2, 2 * 5 / 9), ("B", "C", 1, 1 * 5 / 6), ("", "C", 1, 1 * 5 / 2)}
