@@ -20,9 +20,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 
@@ -30,12 +30,9 @@ COMMITS = "_commits"
 class TableSet:
     """A folder of versioned tables sharing one commit log."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 partitioning: dict[str, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Tables whose segments are partitioned by columns, for pruning on read.
-        self.partitioning = partitioning or {}
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -83,11 +80,11 @@ class TableSet:
 
     def read(self, table: str) -> DataFrame | None:
         """The committed content of ``table``, or None if it was never committed."""
-        segments = self.state().get(table)
-        if segments is None:
+        record = self._record()
+        if table not in record.get("schemas", {}):
             return None
-        frames = [self.spark.read.parquet(f"{self.root}/{table}/{s}") for s in segments]
-        return reduce(DataFrame.unionByName, frames)
+        schema = StructType.fromJson(record["schemas"][table])
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{table}/{s}" for s in record["tables"][table]))
 
     def commit(self, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None, meta: dict | None = None) -> int:
@@ -103,7 +100,9 @@ class TableSet:
             state[name] = [self._write(name, number, df)]
         for name, df in (append or {}).items():
             state[name] = state.get(name, []) + [self._write(name, number, df)]
-        record = json.dumps({"commit": number, "tables": state, "meta": meta or {}})
+        schemas = self._record().get("schemas", {}) | {
+            name: df.schema.jsonValue() for name, df in {**(replace or {}), **(append or {})}.items()}
+        record = json.dumps({"commit": number, "tables": state, "schemas": schemas, "meta": meta or {}})
         self._publish_record(number, record)
         return number
 
@@ -140,8 +139,5 @@ class TableSet:
 
     def _write(self, table: str, number: int, df: DataFrame) -> str:
         segment = f"seg-{number:06d}-{uuid.uuid4().hex[:10]}"
-        writer = df.write.mode("errorifexists")
-        if table in self.partitioning:
-            writer = writer.partitionBy(*self.partitioning[table])
-        writer.parquet(f"{self.root}/{table}/{segment}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{segment}")
         return segment

@@ -25,6 +25,8 @@ FEED_SCHEMA = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799  # the years 1 to 9999, which timestamps can hold
+
 RECORD_KEY = ["topic", "part_no", "record_offset"]
 
 CLEAN_COLUMNS = ["part_no", "record_offset", "userId", "movieId", "rating", "event_time", "arrived_at"]
@@ -60,7 +62,7 @@ def parse_records(feed: DataFrame) -> DataFrame:
     """
     f = _fields(F.col("value"))
     user, movie, ts = (strict_integer(F.get(f, 0)), strict_integer(F.get(f, 1)), strict_integer(F.get(f, 3)))
-    ok = F.col("value").isNotNull() & (F.size(f) >= 4) & user.isNotNull() & movie.isNotNull() & ts.isNotNull()
+    ok = F.col("value").isNotNull() & (F.size(f) >= 4) & user.isNotNull() & movie.isNotNull() & ts.between(FIRST_SECOND, LAST_SECOND)
     return feed.select(
         *RECORD_KEY, "value", "arrived_at",
         F.when(ok, user).alias("userId"), F.when(ok, movie).alias("movieId"),

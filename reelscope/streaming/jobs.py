@@ -17,6 +17,7 @@ already committed and writes nothing, so nothing is lost or counted twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,8 @@ def offset_window(records: DataFrame) -> Column | None:
 
     A repeated record has the same log partition and offset as its first copy,
     so stored records below the batch's smallest offset in each log partition
-    cannot match. The filter reaches the parquet scan: segments are
-    partitioned by ``part_no`` and row groups carry offset statistics, so a
-    batch reads little of the history. One row per log partition is collected.
+    cannot match. The filter reaches the parquet scan: segments are sorted by log
+    partition and offset and carry statistics of both, so a batch reads little of the history. One row per log partition is collected.
     """
     bounds = records.groupBy("topic", "part_no").agg(F.min("record_offset").alias("m")).collect()
     if not bounds:
@@ -68,11 +68,11 @@ def offset_window(records: DataFrame) -> Column | None:
     return window
 
 
-def ingest_batch(tables: TableSet, late_limit: int | None = None) -> Callable[[DataFrame, int], None]:
+def ingest_batch(tables: TableSet) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of :func:`ingest`.
 
-    With ``late_limit`` set, records that arrived more than that many seconds
-    after their event time are also appended to the ``late`` table.
+    A copy is dropped if the stored one arrived at the same time or before. An earlier copy
+    is appended as well, and readers take each record's earliest one.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -84,40 +84,39 @@ def ingest_batch(tables: TableSet, late_limit: int | None = None) -> Callable[[D
         for table in ("clean", "quarantine"):
             seen = tables.read(table)
             if seen is not None and window is not None:
-                firsts = firsts.join(seen.where(window).select(*RECORD_KEY), RECORD_KEY, "left_anti")
+                stored = seen.where(window).select(*(F.col(c).alias(f"_{c}") for c in [*RECORD_KEY, "arrived_at"]))
+                same = reduce(Column.__and__, (F.col(c) == F.col(f"_{c}") for c in RECORD_KEY))
+                firsts = firsts.join(stored, same & (F.col("_arrived_at") <= F.col("arrived_at")), "left_anti")
         firsts = firsts.persist()
         clean = firsts.where("_ok").select("topic", *CLEAN_COLUMNS)
         bad = firsts.where("NOT _ok").select("topic", "part_no", "record_offset", "value", "arrived_at",
                                              quarantine_reason().alias("reason"))
-        append = {"clean": clean, "quarantine": bad}
-        if late_limit is not None:
-            append["late"] = (clean.select("part_no", "record_offset", "movieId", "event_time", "arrived_at",
-                                           lateness_seconds().alias("lateness"))
-                              .where(F.col("lateness") > late_limit))
-        tables.commit(append=append, meta={"batch_id": batch_id})
+        tables.commit(append={"clean": clean.sortWithinPartitions("part_no", "record_offset"),
+                              "quarantine": bad.sortWithinPartitions("part_no", "record_offset")}, meta={"batch_id": batch_id})
         firsts.unpersist()
         candidates.unpersist()
 
     return on_batch
 
 
-def ingest(stream: DataFrame, tables: TableSet, checkpoint: str, late_limit: int | None = None) -> DataFrame:
+def ingest(stream: DataFrame, tables: TableSet, checkpoint: str) -> DataFrame:
     """Run the ingest over everything available and return the clean table."""
-    run_until_caught_up(stream, ingest_batch(tables, late_limit), checkpoint)
+    run_until_caught_up(stream, ingest_batch(tables), checkpoint)
     clean = tables.read("clean")
     if clean is None:
         return stream.sparkSession.createDataFrame(
             [], "part_no int, record_offset bigint, userId bigint, movieId bigint, rating string, "
                 "event_time timestamp, arrived_at timestamp")
-    return clean.select(*CLEAN_COLUMNS)
+    return first_arrivals(clean).select(*CLEAN_COLUMNS)
 
 
-def deduplicated_records(stream: DataFrame) -> DataFrame:
+def deduplicated_records(stream: DataFrame, admitted: Column | None = None) -> DataFrame:
     """Parsed records of a stream, each record id once (stateful deduplication).
 
     Redeliveries repeat the value, so any copy gives the same aggregates.
     """
-    return parse_records(stream).where("_ok").dropDuplicates(RECORD_KEY)
+    records = parse_records(stream).where("_ok")
+    return (records if admitted is None else records.where(admitted)).dropDuplicates(RECORD_KEY)
 
 
 def latest_values(versions: DataFrame, keys: list[str]) -> DataFrame:

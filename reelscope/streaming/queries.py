@@ -20,15 +20,14 @@ from reelscope.sinks.keyed import check_batch, keyed_replace
 from reelscope.sinks.versioned import TableSet
 from reelscope.sources.tables import read_table, table_path
 from reelscope.streaming.feed import read_feed_stream
-from reelscope.streaming.jobs import deduplicated_records, ingest, maintain
+from reelscope.streaming.jobs import deduplicated_records, ingest, lateness_seconds, maintain
 
 
 def _setup(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None,
            files_per_trigger: int | None, feed_path: str | None = None):
     root = (out_dir or work_path(spark, name)).rstrip("/")
     stream = read_feed_stream(spark, feed_path or table_path(tables_dir, "rating_feed"), files_per_trigger)
-    # Stored records are partitioned by log partition, so a batch's duplicate check prunes by it.
-    tables = TableSet(spark, f"{root}/tables", partitioning={"clean": ["part_no"], "quarantine": ["part_no"]})
+    tables = TableSet(spark, f"{root}/tables")
     return stream, tables, f"{root}/checkpoint"
 
 
@@ -45,13 +44,9 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str, limit: int = 3600
     """Records that arrived more than ``limit`` seconds after their event time."""
     stream, tables, checkpoint = _setup(spark, tables_dir, "stream_late_arrivals", out_dir, files_per_trigger,
                                         feed_path)
-    ingest(stream, tables, checkpoint, late_limit=limit)
-    late = tables.read("late")
-    cols = ["part_no", "record_offset", "movieId", "event_time", "arrived_at", "lateness"]
-    if late is None:
-        return spark.createDataFrame([], "part_no int, record_offset bigint, movieId bigint, "
-                                         "event_time timestamp, arrived_at timestamp, lateness bigint")
-    return late.select(*cols)
+    clean = ingest(stream, tables, checkpoint)
+    return (clean.select("part_no", "record_offset", "movieId", "event_time", "arrived_at", lateness_seconds().alias("lateness"))
+            .where(F.col("lateness") > limit))
 
 
 def stream_movie_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -122,7 +117,9 @@ def stream_windowed_counts(spark: SparkSession, tables_dir: str, window: str = "
     """
     stream, tables, checkpoint = _setup(spark, tables_dir, "stream_windowed_counts", out_dir, files_per_trigger,
                                         feed_path)
-    records = deduplicated_records(stream).withWatermark("event_time", allowance)
+    # By arrival, so that the same records are late however the log is cut into batches.
+    on_time = F.col("arrived_at") <= F.window("event_time", window)["end"] + F.expr(f"INTERVAL {allowance}")
+    records = deduplicated_records(stream, on_time).withWatermark("event_time", allowance)
     counts = (records.groupBy("movieId", F.window("event_time", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("rows"))
               .select("movieId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows"))

@@ -7,6 +7,7 @@ with a plain batch computation over the whole table.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -17,7 +18,9 @@ from reelscope.functions.scores import score_number
 from reelscope.functions.tags import explode_tags
 from reelscope.plans import reports
 from reelscope.streaming import queries
-from reelscope.streaming.feed import RECORD_KEY, first_arrivals, parse_records
+from reelscope.sinks.versioned import TableSet
+from reelscope.streaming.feed import FEED_SCHEMA, RECORD_KEY, first_arrivals, parse_records
+from reelscope.streaming.jobs import ingest_batch
 from tests.conftest import data_root
 
 PARTS = 4
@@ -184,3 +187,33 @@ def test_stream_results_match_reference_sql(spark, tmp_path, name, sql):
     tables = os.path.join(data_root(), "sf0.01")
     got = getattr(queries, name)(spark, tables, out_dir=str(tmp_path / name))
     assert_same_rows(got, duckdb_frame(tables, sql))
+
+
+def _records(spark, *rows):
+    """Log records made up for the test: offset, value and hour of arrival on one day."""
+    return spark.createDataFrame([("ratings", 0, o, None, v, datetime.datetime(2026, 11, 2, h)) for o, v, h in rows], FEED_SCHEMA)
+
+
+def test_ingest_survives_batches_without_bad_or_new_records(spark, scratch_dir):
+    tables = TableSet(spark, f"{scratch_dir}/tables")
+    on_batch = ingest_batch(tables)
+    good = (1, "7,8,4.0,1793577600", 9)
+    on_batch(_records(spark, good), 0)
+    on_batch(_records(spark, good), 1)
+    on_batch(_records(spark, (2, "7,9,3.0,1793577600", 10), (3, f"7,9,3.0,{10**17}", 10)), 2)
+    on_batch(_records(spark, (1, "7,8,4.0,1793577600", 3)), 3)
+    clean = first_arrivals(tables.read("clean")).collect()
+    assert {(r.record_offset, r.arrived_at.hour) for r in clean} == {(1, 3), (2, 10)}
+    assert [(r.record_offset, r.reason) for r in tables.read("quarantine").collect()] == [(3, "bad_field")]
+
+
+def test_late_records_leave_the_windows_however_the_log_is_cut(spark, scratch_dir):
+    # 1793577600 is 2026-11-02 00:00 UTC; the window ends at 01:00 and records may arrive until 03:00.
+    rows = [(1, "7,8,4.0,1793577600", 0), (2, "7,8,4.0,1793577601", 2), (3, "7,8,4.0,1793577602", 4)]
+    _records(spark, *rows).coalesce(1).write.parquet(f"{scratch_dir}/one")
+    for row in rows:
+        _records(spark, row).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/many")
+    for cut in ("one", "many"):
+        found = queries.stream_windowed_counts(spark, scratch_dir, out_dir=f"{scratch_dir}/out-{cut}", files_per_trigger=1,
+                                               feed_path=f"{scratch_dir}/{cut}").collect()
+        assert [(r.movieId, r.rows) for r in found] == [(8, 2)]
