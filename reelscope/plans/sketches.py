@@ -109,12 +109,13 @@ def stratified_rating_sample(ratings: DataFrame, fraction: float = 0.1, seed: in
                              stratum_rows: int = 100000) -> DataFrame:
     """A sample keeping round(fraction * n) rows of every movie's n rows (null movieId is one stratum).
 
-    Rows get a seeded random order key. Strata larger than ``stratum_rows`` are
+    Rows are ordered by a seeded hash of their columns; identical rows are interchangeable. Strata larger than ``stratum_rows`` are
     split into sub-strata; each sub-stratum's quota is the difference of the
     rounded running totals, so quotas add up to exactly round(fraction * n).
-    The same seed, input and partitioning give the same rows.
+    The same seed and input give the same rows, however the files are split.
     """
-    keyed = ratings.select(*RATING_COLUMNS, F.rand(seed).alias("_u"), F.rand(seed + 1).alias("_v"))
+    keyed = ratings.select(*RATING_COLUMNS, F.xxhash64(F.lit(seed), *RATING_COLUMNS).alias("_u"),
+                           (F.pmod(F.xxhash64(F.lit(seed + 1), *RATING_COLUMNS), F.lit(1 << 40)) / (1 << 40)).alias("_v"))
     sizes = keyed.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
     parts = sizes.select(F.col("movieId").alias("_pm"),
                          F.greatest(F.lit(1), F.ceil(F.col("_n") / stratum_rows)).cast("long").alias("_s"))

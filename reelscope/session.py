@@ -2,20 +2,19 @@
 
 Jobs that persist intermediate tables or cut long lineages write into the
 folder that the cluster names in ``spark.checkpoint.dir``. That folder must be
-shared by all executors (HDFS, S3, a network mount). Only in local mode, where
-every task runs on one machine, is a temporary folder taken when it is unset.
+shared by all executors (HDFS, S3, a network mount). Where it is unset, they
+write into a folder of the warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, or raise if none is set."""
+    """Return the cluster's shared checkpoint folder, or one in the warehouse if none is set."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -26,15 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if not current.isEmpty():
         return current.get().rstrip("/")
-    if sc.master.startswith("local"):
-        # In local mode every task runs on this machine, so a local folder is shared.
-        folder = tempfile.mkdtemp(prefix="reelscope-local-")
-        sc.setCheckpointDir(folder)
-        return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: point it at a folder that every "
-        "executor can reach before running jobs that persist tables"
-    )
+    # The warehouse is shared by all executors too.
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:

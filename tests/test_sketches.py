@@ -80,3 +80,11 @@ def test_stratified_sample_bounds_and_repeatability(spark, ratings):
     pool = {tuple(r[:4]): r[4] for r in ratings.groupBy(*ratings.columns).count().collect()}
     drawn = {tuple(r[:4]): r[4] for r in sample.groupBy(*ratings.columns).count().collect()}
     assert all(pool.get(row, 0) >= k for row, k in drawn.items())
+
+
+def test_sample_does_not_depend_on_the_files(spark):
+    rows = [(u, m, "4.0", 100 * u + m) for u in range(200) for m in range(5)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating string, timestamp long")
+    first = sketches.stratified_rating_sample(ratings.coalesce(1), stratum_rows=50).collect()
+    second = sketches.stratified_rating_sample(ratings.repartition(7), stratum_rows=50).collect()
+    assert sorted(first) == sorted(second) and len(first) == 100
