@@ -2,10 +2,9 @@
 
 * :func:`ingest` parses records, drops redeliveries (the earliest arrival
   wins), quarantines bad records and appends clean rows.
-* :func:`maintain` keeps a continuously updated aggregate (counts per movie,
-  tag averages, per-movie score stats, hourly or windowed counts) with Spark's
-  stateful operators, and appends the changed keys to a table after each
-  micro-batch (readers take each key's latest row).
+* :func:`maintain` keeps running totals (counts per movie, tag averages,
+  per-movie score stats, hourly or windowed counts) of the ingested records: each
+  micro-batch appends the totals of its new records, and readers add them up.
 
 Exactly once: every micro-batch is written through ``foreachBatch`` into a
 :class:`~reelscope.sinks.versioned.TableSet` whose commit records the batch
@@ -19,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.sinks.versioned import TableSet
@@ -68,31 +67,42 @@ def offset_window(records: DataFrame) -> Column | None:
     return window
 
 
-def ingest_batch(tables: TableSet) -> Callable[[DataFrame, int], None]:
+Summary = Callable[[DataFrame], tuple[dict[str, DataFrame], dict[str, DataFrame]]]
+
+
+def ingest_batch(tables: TableSet, summarise: Summary | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of :func:`ingest`.
 
     A copy is dropped if the stored one arrived at the same time or before. An earlier copy
     is appended as well, and readers take each record's earliest one.
+
+    ``summarise`` derives further tables, to append and to replace, in the same commit. It gets the
+    appended clean records with ``_known`` (an earlier batch held a copy) and ``_before`` (when that arrived).
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if _already_done(tables, batch_id):
             return
         candidates = first_arrivals(parse_records(batch)).persist()
-        firsts = candidates
         window = offset_window(candidates)
-        for table in ("clean", "quarantine"):
-            seen = tables.read(table)
-            if seen is not None and window is not None:
-                stored = seen.where(window).select(*(F.col(c).alias(f"_{c}") for c in [*RECORD_KEY, "arrived_at"]))
-                same = reduce(Column.__and__, (F.col(c) == F.col(f"_{c}") for c in RECORD_KEY))
-                firsts = firsts.join(stored, same & (F.col("_arrived_at") <= F.col("arrived_at")), "left_anti")
+        stored = [seen.where(window).select(*RECORD_KEY, "arrived_at") for seen in map(tables.read, ("clean", "quarantine"))
+                  if seen is not None and window is not None]
+        if stored:
+            known = reduce(DataFrame.unionByName, stored).groupBy(*(F.col(c).alias(f"_{c}") for c in RECORD_KEY)).agg(
+                F.min("arrived_at").alias("_before"), F.lit(True).alias("_known"))
+            same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RECORD_KEY))
+            firsts = (candidates.join(known, same, "left").drop(*(f"_{c}" for c in RECORD_KEY))
+                      .where(F.col("_known").isNull() | (F.col("arrived_at") < F.col("_before"))))
+        else:
+            firsts = candidates.withColumns({"_before": F.lit(None).cast("timestamp"), "_known": F.lit(None).cast("boolean")})
         firsts = firsts.persist()
         clean = firsts.where("_ok").select("topic", *CLEAN_COLUMNS)
         bad = firsts.where("NOT _ok").select("topic", "part_no", "record_offset", "value", "arrived_at",
                                              quarantine_reason().alias("reason"))
+        append, replace = summarise(firsts.where("_ok")) if summarise else ({}, {})
         tables.commit(append={"clean": clean.sortWithinPartitions("part_no", "record_offset"),
-                              "quarantine": bad.sortWithinPartitions("part_no", "record_offset")}, meta={"batch_id": batch_id})
+                              "quarantine": bad.sortWithinPartitions("part_no", "record_offset"), **append},
+                      replace=replace, meta={"batch_id": batch_id})
         firsts.unpersist()
         candidates.unpersist()
 
@@ -110,63 +120,38 @@ def ingest(stream: DataFrame, tables: TableSet, checkpoint: str) -> DataFrame:
     return first_arrivals(clean).select(*CLEAN_COLUMNS)
 
 
-def deduplicated_records(stream: DataFrame, admitted: Column | None = None) -> DataFrame:
-    """Parsed records of a stream, each record id once (stateful deduplication).
+def add_up(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the sum of each other column over the batches' totals."""
+    return totals.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in totals.columns if c not in keys))
 
-    Redeliveries repeat the value, so any copy gives the same aggregates.
-    """
-    records = parse_records(stream).where("_ok")
-    return (records if admitted is None else records.where(admitted)).dropDuplicates(RECORD_KEY)
 
+def fold(tables: TableSet, table: str, keys: list[str]) -> None:
+    """Maintenance, to be run between two runs of the stream: replace all batches' totals by their sums."""
+    totals = tables.read(table)
+    if totals is not None:
+        tables.commit(replace={table: add_up(totals, keys)}, meta=tables.meta())
 
-def latest_values(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's row from its latest batch (rows carry the batch id in ``_batch``)."""
-    cols = [c for c in versions.columns if c not in keys and c != "_batch"]
-    latest = versions.groupBy(*keys).agg(F.max(F.struct("_batch", *cols)).alias("_v"))
-    return latest.select(*keys, "_v._batch", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
+def maintain(stream: DataFrame, tables: TableSet, table: str, keys: list[str], checkpoint: str,
+             totals: Callable[[DataFrame], DataFrame], counts: Callable[[Column], Column] | None = None,
+             derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None) -> DataFrame | None:
+    """Ingest everything available and keep running totals of the records; returns the current ones.
 
-def current_table(tables: TableSet, table: str, keys: list[str]) -> DataFrame | None:
-    """The current content of a table kept by :func:`upsert_batch`: latest version per key."""
-    versions = tables.read(table)
-    return None if versions is None else latest_values(versions, keys).drop("_batch")
-
-
-def upsert_batch(tables: TableSet, table: str, keys: list[str],
-                 derive: Callable[[SparkSession, DataFrame], dict[str, DataFrame]] | None = None,
-                 compact_every: int = 20) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function keeping ``table`` current with the batch's changed keys.
-
-    The batch holds the new full values of the keys that changed (update
-    mode). Merge on read: each batch appends only its changed rows, tagged
-    with the batch id, and readers take each key's latest row, so a batch
-    costs what it changed, not the size of the table. Every ``compact_every``
-    segments the versions are folded into one. ``derive`` adds tables
-    computed from the current table, in the same commit (it folds every batch).
+    ``totals`` sums up a batch's new records by ``keys``; every other column must be a sum or a count.
+    The ingested table tells which records are new, so no state grows in the executors' memory.
+    ``counts`` says from a record's earliest arrival whether it counts at all (None: each does).
+    ``derive`` gives tables to replace after each batch, from the totals so far, in the same commit.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(tables, batch_id):
-            return
-        changed = batch.withColumn("_batch", F.lit(batch_id).cast("long")).persist()
-        segments = len(tables.state().get(table, []))
-        if derive is None and segments + 1 < compact_every:
-            tables.commit(append={table: changed}, meta={"batch_id": batch_id})
-        else:
-            stored = tables.read(table)
-            versions = changed if stored is None else stored.unionByName(changed)
-            merged = latest_values(versions, keys)
-            replace = {table: merged}
-            if derive is not None:
-                replace.update(derive(batch.sparkSession, merged.drop("_batch")))
-            tables.commit(replace=replace, meta={"batch_id": batch_id})
-        changed.unpersist()
-
-    return on_batch
-
-
-def maintain(aggregate: DataFrame, tables: TableSet, table: str, keys: list[str], checkpoint: str,
-             derive: Callable[[SparkSession, DataFrame], dict[str, DataFrame]] | None = None) -> DataFrame:
-    """Run a streaming aggregate in update mode, keeping ``table`` current; returns its current content."""
-    run_until_caught_up(aggregate, upsert_batch(tables, table, keys, derive), checkpoint, "update")
-    return current_table(tables, table, keys)
+    counts = counts or (lambda arrival: F.lit(True))
+
+    def summarise(records: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+        counted_before = F.coalesce(F.col("_known") & counts(F.col("_before")), F.lit(False))
+        change = totals(records.where(counts(F.col("arrived_at")) & ~counted_before))
+        if derive is None:
+            return {table: change}, {}
+        stored = tables.read(table)
+        return {table: change}, derive(add_up(change if stored is None else stored.unionByName(change), keys))
+
+    run_until_caught_up(stream, ingest_batch(tables, summarise), checkpoint)
+    current = tables.read(table)
+    return None if current is None else add_up(current, keys)

@@ -19,8 +19,8 @@ from reelscope.session import work_path
 from reelscope.sinks.keyed import check_batch, keyed_replace
 from reelscope.sinks.versioned import TableSet
 from reelscope.sources.tables import read_table, table_path
-from reelscope.streaming.feed import read_feed_stream
-from reelscope.streaming.jobs import deduplicated_records, ingest, lateness_seconds, maintain
+from reelscope.streaming.feed import RECORD_KEY, parse_records, read_feed_stream
+from reelscope.streaming.jobs import ingest, lateness_seconds, maintain, run_until_caught_up
 
 
 def _setup(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None,
@@ -54,13 +54,22 @@ def stream_movie_counts(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Running count of distinct records per movie."""
     stream, tables, checkpoint = _setup(spark, tables_dir, "stream_movie_counts", out_dir, files_per_trigger,
                                         feed_path)
-    counts = deduplicated_records(stream).groupBy("movieId").agg(F.count(F.lit(1)).alias("ratingCnt"))
-    return maintain(counts, tables, "counts", ["movieId"], checkpoint).select("movieId", "ratingCnt")
+    return _current(maintain(stream, tables, "counts", ["movieId"], checkpoint, _movie_counts), spark,
+                    "movieId bigint, ratingCnt bigint")
 
 
-def _movie_stats(stream: DataFrame) -> DataFrame:
+def _current(totals: DataFrame | None, spark: SparkSession, schema: str) -> DataFrame:
+    """The totals, or an empty table if the log has been empty so far."""
+    return spark.createDataFrame([], schema) if totals is None else totals
+
+
+def _movie_counts(records: DataFrame) -> DataFrame:
+    return records.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratingCnt"))
+
+
+def _movie_stats(records: DataFrame) -> DataFrame:
     score = score_number("rating")
-    return deduplicated_records(stream).groupBy("movieId").agg(
+    return records.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("ratingCnt"), F.count(score).alias("scoreCnt"), F.sum(score).alias("scoreSum"))
 
 
@@ -70,12 +79,14 @@ def stream_tag_average(spark: SparkSession, tables_dir: str, out_dir: str | None
     stream, tables, checkpoint = _setup(spark, tables_dir, "stream_tag_average", out_dir, files_per_trigger,
                                         feed_path)
     tags = explode_tags(read_table(spark, tables_dir, "movies").select("movieId", "genres"), "genres", "genres")
-    score = score_number("rating")
-    pairs = deduplicated_records(stream).join(tags, "movieId")
-    agg = pairs.groupBy("genres").agg(F.count(F.lit(1)).alias("pairs"), F.count(score).alias("_n"),
-                                      F.sum(score).alias("_s"))
-    table = maintain(agg, tables, "tags", ["genres"], checkpoint)
-    return table.select("genres", "pairs", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avgRating"))
+
+    def tag_totals(records: DataFrame) -> DataFrame:
+        return _movie_stats(records).join(tags, "movieId").groupBy("genres").agg(
+            F.sum("ratingCnt").alias("pairs"), F.sum("scoreCnt").alias("scoreCnt"), F.sum("scoreSum").alias("scoreSum"))
+
+    table = _current(maintain(stream, tables, "tags", ["genres"], checkpoint, tag_totals), spark,
+                     "genres string, pairs bigint, scoreCnt bigint, scoreSum double")
+    return table.select("genres", "pairs", F.when(F.col("scoreCnt") > 0, F.col("scoreSum") / F.col("scoreCnt")).alias("avgRating"))
 
 
 def stream_best_rated(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
@@ -86,11 +97,11 @@ def stream_best_rated(spark: SparkSession, tables_dir: str, min_count: int = rep
                                         feed_path)
     movies = read_table(spark, tables_dir, "movies")
 
-    def best(_, stats):
+    def best(stats):
         stats = stats.withColumn("avgRating", F.when(F.col("scoreCnt") > 0, F.col("scoreSum") / F.col("scoreCnt")))
         return {"best_rated": reports.best_rated_items(movies, stats=stats, min_count=min_count, k=k)}
 
-    maintain(_movie_stats(stream), tables, "stats", ["movieId"], checkpoint, derive=best)
+    maintain(stream, tables, "stats", ["movieId"], checkpoint, _movie_stats, derive=best)
     out = tables.read("best_rated")
     return out.select("movieId", "title", "avgRating") if out is not None else \
         spark.createDataFrame([], "movieId bigint, title string, avgRating double")
@@ -102,8 +113,9 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str, out_dir: str | No
     stream, tables, checkpoint = _setup(spark, tables_dir, "stream_hourly_counts", out_dir, files_per_trigger,
                                         feed_path)
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600).alias("hour")
-    counts = deduplicated_records(stream).groupBy("movieId", hour).agg(F.count(F.lit(1)).alias("rows"))
-    return maintain(counts, tables, "hourly", ["movieId", "hour"], checkpoint).select("movieId", "hour", "rows")
+    counts = maintain(stream, tables, "hourly", ["movieId", "hour"], checkpoint,
+                      lambda records: records.groupBy("movieId", hour).agg(F.count(F.lit(1)).alias("rows")))
+    return _current(counts, spark, "movieId bigint, hour timestamp, rows bigint")
 
 
 def stream_windowed_counts(spark: SparkSession, tables_dir: str, window: str = "1 hour",
@@ -111,29 +123,33 @@ def stream_windowed_counts(spark: SparkSession, tables_dir: str, window: str = "
                            files_per_trigger: int | None = None, feed_path: str | None = None) -> DataFrame:
     """Records per movie and event-time window; records later than the allowance are dropped.
 
-    The watermark trails the latest event time seen by ``allowance``; a record
-    whose window already ended behind the watermark no longer counts, and the
-    state of closed windows is dropped.
+    A record counts if its earliest copy arrives by the end of its window plus ``allowance``,
+    so the same records are late however the log is cut into batches.
     """
     stream, tables, checkpoint = _setup(spark, tables_dir, "stream_windowed_counts", out_dir, files_per_trigger,
                                         feed_path)
-    # By arrival, so that the same records are late however the log is cut into batches.
-    on_time = F.col("arrived_at") <= F.window("event_time", window)["end"] + F.expr(f"INTERVAL {allowance}")
-    records = deduplicated_records(stream, on_time).withWatermark("event_time", allowance)
-    counts = (records.groupBy("movieId", F.window("event_time", window).alias("w"))
-              .agg(F.count(F.lit(1)).alias("rows"))
-              .select("movieId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows"))
-    return maintain(counts, tables, "windows", ["movieId", "window_start"], checkpoint)
+    keys = ["movieId", "window_start", "window_end"]
+
+    def window_counts(records: DataFrame) -> DataFrame:
+        return (records.groupBy("movieId", F.window("event_time", window).alias("w")).agg(F.count(F.lit(1)).alias("rows"))
+                .select("movieId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows"))
+
+    counts = maintain(stream, tables, "windows", keys, checkpoint, window_counts,
+                      counts=lambda arrival: arrival <= F.window("event_time", window)["end"] + F.expr(f"INTERVAL {allowance}"))
+    return _current(counts, spark, "movieId bigint, window_start timestamp, window_end timestamp, rows bigint")
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str, gap: str = "30 minutes",
                          allowance: str = "2 hours", out_dir: str | None = None,
                          files_per_trigger: int | None = None, feed_path: str | None = None) -> DataFrame:
-    """Session windows of each user's activity, emitted once the watermark closes them."""
-    from reelscope.streaming.jobs import run_until_caught_up
+    """Session windows of each user's activity, emitted once the watermark closes them.
+
+    Copies of a record share its event time, so record keys older than the watermark can be forgotten.
+    """
     stream, tables, checkpoint = _setup(spark, tables_dir, "stream_user_sessions", out_dir, files_per_trigger,
                                         feed_path)
-    records = deduplicated_records(stream).withWatermark("event_time", allowance)
+    records = (parse_records(stream).where("_ok").withWatermark("event_time", allowance)
+               .dropDuplicatesWithinWatermark(RECORD_KEY))
     sessions = (records.groupBy("userId", F.session_window("event_time", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("movieId")).cast("long").alias("movies"))
                 .select("userId", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
@@ -159,7 +175,7 @@ def stream_publish_most_rated(spark: SparkSession, tables_dir: str, k: int = rep
     movies = read_table(spark, tables_dir, "movies")
     initial = read_table(spark, tables_dir, "stored_most_rated")
 
-    def publish(_, counts):
+    def publish(counts):
         batch, rules = publishing.most_rated_batch(movies, None, k, stats=counts)
         check_batch("most_rated", batch, "movieId", rules)
         stored = tables.read("most_rated")
@@ -167,8 +183,7 @@ def stream_publish_most_rated(spark: SparkSession, tables_dir: str, k: int = rep
         return {"most_rated": keyed_replace(stored, publishing.conform("most_rated", batch), "movieId",
                                             F.current_timestamp())}
 
-    counts = deduplicated_records(stream).groupBy("movieId").agg(F.count(F.lit(1)).alias("ratingCnt"))
-    maintain(counts, tables, "counts", ["movieId"], checkpoint, derive=publish)
+    maintain(stream, tables, "counts", ["movieId"], checkpoint, _movie_counts, derive=publish)
     out = tables.read("most_rated")
     return out if out is not None else initial
 

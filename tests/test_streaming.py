@@ -20,7 +20,7 @@ from reelscope.plans import reports
 from reelscope.streaming import queries
 from reelscope.sinks.versioned import TableSet
 from reelscope.streaming.feed import FEED_SCHEMA, RECORD_KEY, first_arrivals, parse_records
-from reelscope.streaming.jobs import ingest_batch
+from reelscope.streaming.jobs import add_up, fold, ingest_batch
 from tests.conftest import data_root
 
 PARTS = 4
@@ -157,21 +157,41 @@ def test_publish_most_rated_after_each_batch(spark, feed_dirs, tmp_path):
     assert out.select("id").distinct().count() == out.count()
 
 
-def test_upserts_merge_on_read_and_compact(spark, tmp_path):
-    from reelscope.sinks.versioned import TableSet
-    from reelscope.streaming.jobs import current_table, upsert_batch
-
-    tables = TableSet(spark, str(tmp_path / "t"))
-    on_batch = upsert_batch(tables, "counts", ["movieId"], compact_every=3)
-    expected = {}
-    for batch_id in range(7):
-        rows = [(m, batch_id * 10 + m) for m in range(batch_id % 3, 6, 2)]
-        expected.update(dict(rows))
-        on_batch(spark.createDataFrame(rows, "movieId long, ratingCnt long"), batch_id)
-        on_batch(spark.createDataFrame([(99, -1)], "movieId long, ratingCnt long"), batch_id)
-        got = {r["movieId"]: r["ratingCnt"] for r in current_table(tables, "counts", ["movieId"]).collect()}
-        assert got == expected
-    assert len(tables.state()["counts"]) < 3
+def test_totals_go_on_after_a_restart_and_a_fold(spark, feed_dirs, tmp_path):
+    tables, log, feed = feed_dirs
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "run")
+    os.makedirs(landed)
+    expected = _rows(_brute_clean(feed).groupBy("movieId").count(), ["movieId", "count"])
+    for name in sorted(f for f in os.listdir(log) if f.endswith(".parquet")):
+        os.link(os.path.join(log, name), os.path.join(landed, name))
+        counts = queries.stream_movie_counts(spark, tables, out_dir=out, feed_path=landed)
+        before = _rows(counts, ["movieId", "ratingCnt"])
+        fold(TableSet(spark, f"{out}/tables"), "counts", ["movieId"])
+        again = queries.stream_movie_counts(spark, tables, out_dir=out, feed_path=landed)
+        assert _rows(again, ["movieId", "ratingCnt"]) == before
+    assert before == expected
+    assert len(TableSet(spark, f"{out}/tables").state()["counts"]) == 1
+
+
+def test_a_replayed_batch_counts_once(spark, scratch_dir):
+    tables = TableSet(spark, f"{scratch_dir}/tables")
+    count = lambda records: ({"counts": records.where("_known IS NULL").groupBy("movieId").count()}, {})
+    on_batch = ingest_batch(tables, count)
+    batch = _records(spark, (1, "7,8,4.0,1793577600", 9), (2, "7,8,3.0,1793577600", 9))
+    for batch_id in (0, 0, 1):
+        on_batch(batch, batch_id)
+    assert [tuple(r) for r in add_up(tables.read("counts"), ["movieId"]).collect()] == [(8, 2)]
+
+
+def test_sessions_hold_each_record_once(spark, scratch_dir):
+    # Two sessions of one user; the third record comes twice, and the last only moves the watermark.
+    start = 1793577600
+    rows = [(1, f"7,8,4.0,{start}", 1), (2, f"7,9,4.0,{start + 60}", 1), (3, f"7,8,4.0,{start + 7200}", 3),
+            (3, f"7,8,4.0,{start + 7200}", 4), (4, f"5,8,4.0,{start + 86400}", 5)]
+    for row in rows:
+        _records(spark, row).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+    found = queries.stream_user_sessions(spark, scratch_dir, out_dir=f"{scratch_dir}/out", feed_path=f"{scratch_dir}/log")
+    assert sorted((r.userId, r.rows, r.movies) for r in found.collect()) == [(7, 1, 1), (7, 2, 2)]
 
 
 @pytest.mark.parametrize("name,sql", [
@@ -217,3 +237,12 @@ def test_late_records_leave_the_windows_however_the_log_is_cut(spark, scratch_di
         found = queries.stream_windowed_counts(spark, scratch_dir, out_dir=f"{scratch_dir}/out-{cut}", files_per_trigger=1,
                                                feed_path=f"{scratch_dir}/{cut}").collect()
         assert [(r.movieId, r.rows) for r in found] == [(8, 2)]
+
+
+def test_a_record_counts_once_its_timely_copy_is_read(spark, scratch_dir):
+    # The copy that is read first arrived too late for the window; the earlier one didn't.
+    rows = [(1, "7,8,4.0,1793577600", 9), (1, "7,8,4.0,1793577600", 1), (1, "7,8,4.0,1793577600", 0)]
+    for i, row in enumerate(rows):
+        _records(spark, row).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+        found = queries.stream_windowed_counts(spark, scratch_dir, out_dir=f"{scratch_dir}/out", feed_path=f"{scratch_dir}/log")
+        assert [r.rows for r in found.collect()] == ([1] if i else [])
