@@ -16,8 +16,7 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
     edges = (ratings.where(F.col("movieId").isNotNull())
              .select((F.col("userId") * 2 + 1).alias("a"), (F.col("movieId") * 2).alias("b")).distinct())
     nodes = connected_components(edges)
-    tagged = nodes.select("component", (F.col("node") % 2 == 0).alias("_movie"),
-                          F.floor(F.col("node") / 2).cast("long").alias("_id"))
+    tagged = nodes.select("component", (F.col("node") % 2 == 0).alias("_movie"), F.shiftright("node", 1).alias("_id"))
     sizes = tagged.groupBy("component").agg(
         F.min(F.when(F.col("_movie"), F.col("_id"))).alias("_first_movie"),
         F.count(F.when(F.col("_movie"), 1)).alias("movies"),

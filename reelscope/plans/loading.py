@@ -1,9 +1,9 @@
 """Loading landing-area drops: typed loads, the incremental rating load and the catalogue merge.
 
 The incremental load keeps, in one table set, the loaded rating rows, the
-quarantined lines and the list of loaded file paths. Each drop is appended in
-one commit that holds its rows and its file list together, so a run stopped at
-any point either loaded a drop's files completely or not at all, and a rerun
+quarantined lines and the list of loaded file paths. A run appends all pending
+drops in one commit that holds their rows and the file list together, so a run stopped at
+any point loaded either all of its files or none, and a rerun
 skips every path already listed. The work of a run is proportional to the new
 drops, not to the table.
 """
@@ -29,30 +29,27 @@ def pending_rating_files(lines: DataFrame, loaded_files: DataFrame | None) -> Da
 
 
 def incremental_rating_load(lines: DataFrame, tables: TableSet, drops: list[str] | None = None) -> int:
-    """Load pending rating drops in drop-date order, one commit per drop; returns drops loaded.
+    """Load all pending rating drops in one pass over the lines and one commit; returns drops loaded.
 
     ``drops`` limits the run to those drop dates (None: every pending drop).
     A path delivered twice counts once: its lines are keyed by (file, line_no).
     """
-    pending = pending_rating_files(lines, tables.read("loaded_files")).persist()
-    # The pending files and their drop dates are small metadata; each drop is one commit.
-    files = {}
-    for r in pending.collect():
-        files.setdefault(r["drop"], []).append(r["file"])
-    dates = sorted(d for d in files if drops is None or d in set(drops))
-    spark = lines.sparkSession
-    for date in dates:
-        todo = spark.createDataFrame([(f, date) for f in sorted(files[date])], "file string, drop string")
-        drop_lines = lines.join(todo.select("file"), "file", "left_semi").persist()
-        loaded = load_rating_lines(drop_lines)
+    pending = pending_rating_files(lines, tables.read("loaded_files"))
+    if drops is not None:
+        pending = pending.where(F.col("drop").isin(drops))
+    pending = pending.persist()
+    found = pending.select("drop").distinct().count()
+    if found:
+        new_lines = lines.join(pending.select("file"), "file", "left_semi").persist()
+        loaded = load_rating_lines(new_lines)
         tables.commit(append={
             "ratings": loaded.rows.dropDuplicates(["file", "line_no"]).select(*LOADED_COLUMNS),
             "quarantine": loaded.quarantine.dropDuplicates(["file", "line_no", "reason"]),
-            "loaded_files": todo.withColumn("loaded_at", F.current_timestamp()),
+            "loaded_files": pending.withColumn("loaded_at", F.current_timestamp()),
         })
-        drop_lines.unpersist()
+        new_lines.unpersist()
     pending.unpersist()
-    return len(dates)
+    return found
 
 
 def latest_movie_catalogue(movies: DataFrame, export_rows: DataFrame) -> DataFrame:

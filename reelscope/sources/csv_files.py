@@ -20,10 +20,13 @@ def text_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def csv_scan(spark: SparkSession, path: str, fields: list[str], header: bool = True) -> DataFrame:
-    """Read CSV at ``path`` (a file, folder or glob) with ``fields`` as text columns, never inferred."""
+def csv_scan(spark: SparkSession, path: str, fields: list[str], header: bool = True, **options) -> DataFrame:
+    """Read CSV at ``path`` (a file, folder or glob) with ``fields`` as text columns, never inferred.
+
+    ``options`` go to Spark's reader, such as ``multiLine`` for quoted line breaks.
+    """
     return spark.read.csv(path, schema=text_schema(fields), header=header, quote='"', escape='"',
-                          mode="PERMISSIVE", enforceSchema=True)
+                          enforceSchema=True, **{"mode": "PERMISSIVE", **options})
 
 
 def typed_movies(raw: DataFrame) -> DataFrame:

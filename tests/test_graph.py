@@ -52,3 +52,9 @@ def test_rating_graph_matches_union_find(spark):
     got = {r["movieId"]: (r["component"], r["movies"], r["users"])
            for r in rating_graph_components(ratings).collect()}
     assert got == want
+
+
+def test_rating_graph_keeps_large_ids(spark):
+    big = 2 ** 60 + 1
+    ratings = spark.createDataFrame([(5, big), (5, big + 2), (6, 7)], "userId long, movieId long")
+    assert {tuple(r) for r in rating_graph_components(ratings).collect()} == {(big, big, 2, 1), (big + 2, big, 2, 1), (7, 7, 1, 1)}

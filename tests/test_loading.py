@@ -112,6 +112,9 @@ def test_incremental_load_survives_a_stop_before_commit(spark, scratch_dir, monk
         return original(self, replace, append)
 
     monkeypatch.setattr(TableSet, "commit", stop_on_second)
+    first = spark.read.parquet(f"{tables_dir}/export_lines.parquet").selectExpr(
+        "min(regexp_extract(file, 'landing/([^/]+)/', 1))").first()[0]
+    assert jobs.incremental_export_load(spark, tables_dir, out_dir=root, drops=[first]).count()
     with pytest.raises(RuntimeError):
         jobs.incremental_export_load(spark, tables_dir, out_dir=root)
     monkeypatch.setattr(TableSet, "commit", original)

@@ -126,6 +126,13 @@ def test_change_report_classifies_keys(spark):
     assert got[("most_rated", "1")] == "update"
 
 
+def test_change_report_shows_means_that_are_not_numbers(spark):
+    movies, ratings, stored = _small(spark)
+    odd = ratings.withColumn("rating", F.lit("NaN"))
+    got = publishing.change_report(movies, odd, stored, 1, 10).where("report = 'tag_average' AND change != 'kept'").collect()
+    assert got and all(r.new_value != r.new_value for r in got)
+
+
 def test_publish_job_on_sample_tables(spark, scratch_dir):
     tables_dir = os.path.join(data_root(), "sf0.01")
     out = jobs.publish_most_rated(spark, tables_dir, out_dir=f"{scratch_dir}/most")
