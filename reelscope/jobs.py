@@ -27,11 +27,14 @@ from reelscope.plans import (
     similarity,
     sketches,
     sql_reports,
+    trends,
+    unified,
 )
 from reelscope.session import cut_lineage, work_path
 from reelscope.sinks.versioned import TableSet
 from reelscope.sources.landing import load_movie_lines, load_rating_lines
 from reelscope.sources.tables import read_table
+from reelscope.streaming.queries import stream_rating_ingest
 
 
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,3 +433,59 @@ def bayesian_best_rated(spark: SparkSession, tables_dir: str, prior_count: int =
 def rerating_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie, how re-raters moved their scores between first and latest rating."""
     return history.rerating_shift(_ratings(spark, tables_dir))
+
+
+# --- trends and tables from several sources ---------------------------------
+
+def rater_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month in which raters started, how many still rate in each later month."""
+    return trends.rater_retention(_ratings(spark, tables_dir))
+
+
+def movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie and month, count and mean score of the last twelve months, and the mean of the twelve before."""
+    return trends.movie_rating_trend(_ratings(spark, tables_dir))
+
+
+def duplicate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue entries that name the same movie, with the one to keep."""
+    return unified.duplicate_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def catalogue_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each movie's title and genres over the catalogue drops, written as a new table version."""
+    tables = TableSet(spark, out_dir or work_path(spark, "catalogue_history"))
+    drops = load_movie_lines(_lines(spark, tables_dir)).rows
+    tables.commit(replace={"history": unified.catalogue_history(_movies(spark, tables_dir), drops)})
+    return tables.read("history")
+
+
+def unified_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current rating per user and movie from stored ratings, file drops and the live log; others go to quarantine.
+
+    Rerunning with the same ``out_dir`` reads only new files and log records.
+    """
+    root = out_dir or work_path(spark, "unified_ratings")
+    rows = unified.all_ratings(_ratings(spark, tables_dir), incremental_export_load(spark, tables_dir, f"{root}/files"),
+                               stream_rating_ingest(spark, tables_dir, f"{root}/stream"))
+    tables = TableSet(spark, f"{root}/unified")
+    tables.commit(replace={"ratings": unified.current_ratings(rows), "quarantine": unified.rejected_ratings(rows)})
+    return tables.read("ratings")
+
+
+def refresh_reports_from_files(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
+                               k: int = reports.DEFAULT_K, out_dir: str | None = None) -> DataFrame:
+    """The nightly job: load new catalogue and rating files, then recompute the three reports over all of them.
+
+    Rerunning with the same ``out_dir`` loads only files that it has not loaded yet.
+    """
+    root = out_dir or work_path(spark, "refresh_reports_from_files")
+    loaded = incremental_export_load(spark, tables_dir, f"{root}/ratings")
+    drops = load_movie_lines(_lines(spark, tables_dir))
+    tables = TableSet(spark, f"{root}/reports")
+    tables.commit(replace={"movies": loading.latest_movie_catalogue(_movies(spark, tables_dir), drops.rows),
+                           "movie_quarantine": drops.quarantine})
+    facts = _ratings(spark, tables_dir).select("movieId", "rating").unionByName(loaded.select("movieId", "rating"))
+    tables.commit(replace={"movie_stats": reports.movie_rating_stats(facts)})
+    tables.commit(replace={"reports": publishing.report_rows(tables.read("movies"), tables.read("movie_stats"), min_count, k)})
+    return tables.read("reports")

@@ -96,7 +96,7 @@ def test_publish_reports_reads_facts_once_and_commits_together(spark, scratch_di
     out = publishing.publish_reports(movies, ratings, tables, stored, f"{scratch_dir}/stats", 30, 10, NOW)
     rows = out.collect()
     assert {r["report"] for r in rows} == {"best_rated", "tag_average", "most_rated"}
-    assert tables.version() == 1 and set(tables.state()) == {"best_rated", "tag_average", "most_rated"}
+    assert tables.version() == 1 and set(tables.state()) == {"best_rated", "tag_average", "most_rated", "held_back"}
     stamped = [r for r in rows if r["update_time"] == NOW.replace(tzinfo=None)]
     assert stamped
 
@@ -178,8 +178,22 @@ def test_publish_reports_job_rerun_and_refusal(spark, scratch_dir):
     assert TableSet(spark, refused).version() == 0
 
 
+def test_tags_without_a_storable_mean_are_held_back(spark, scratch_dir):
+    movies, ratings, stored = _small(spark)
+    odd = ratings.withColumn("rating", F.when(F.col("movieId") == 3, "4.0").when(F.col("movieId") == 1, "NaN").otherwise("3.0"))
+    tables = TableSet(spark, f"{scratch_dir}/set")
+    after = publishing.publish(tables, stored, {"tag_average": publishing.tag_average_batch(movies, odd)}, NOW)["tag_average"]
+    assert {(r.id, r.genres, str(r.avgRating)) for r in after.collect()} == {(7, "Drama", "1.00"), (8, "Comedy", "4.00")}
+    assert [(r.genres, r.reason) for r in tables.read("held_back").collect()] == [("Drama", "not a number")]
+    long = movies.withColumn("genres", F.lit("x" * 101))
+    with pytest.raises(ConstraintViolation):
+        publishing.publish(tables, stored, {"tag_average": publishing.tag_average_batch(long, odd)}, NOW)
+    assert tables.version() == 1
+
+
 @pytest.mark.parametrize("name,sql", [
     ("publish_best_rated", publishing.PUBLISH_BEST_RATED_SQL),
+    ("publish_tag_average", publishing.PUBLISH_TAG_AVERAGE_SQL),
     ("publish_most_rated", publishing.PUBLISH_MOST_RATED_SQL),
     ("export_reports_csv", publishing.EXPORT_REPORTS_CSV_SQL),
     ("publish_change_report", publishing.PUBLISH_CHANGE_REPORT_SQL),
