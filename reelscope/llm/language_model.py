@@ -2,9 +2,12 @@
 
 The model predicts a word's vector as the sum of vectors for the two words before it. Its
 output symbols are the most frequent words and, for all others, classes by their last two
-bytes; within a class a word has its share by corpus counts. Each task trains the same start
-model on the texts it reads, by noise-contrastive estimation in numpy, and Spark averages
-the results. Batched matrix products give the exact normaliser of every context.
+bytes. Each task trains the same start model on the texts it reads, by noise-contrastive
+estimation in numpy, and Spark averages the results. Then all tokens of a class come
+together, and every word of the class gets a vector of its own, trained the same way: the
+context predicts a group within the class and the word within the group. So the vocabulary is
+that of the corpus, and no task holds more of it than a class. Batched matrix products give
+the exact normaliser of every context at each level.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import chain, repeat
 
 import numpy as np
@@ -65,14 +69,15 @@ class Vocabulary:
     count: np.ndarray
     symbol: np.ndarray
     frequent: int
-    classes: int
+    first: list[int]  # symbol of each class of last bytes
+    splits: list[int]  # and how many symbols it has
     symbol_tokens: np.ndarray
-    symbol_words: np.ndarray
     tokens: int
     words: int
 
     def class_of(self, word: bytes) -> int:
-        return self.frequent + zlib.crc32(word[-2:]) % self.classes
+        tail = zlib.crc32(word[-2:]) % len(self.splits)
+        return self.first[tail] + zlib.crc32(word) % self.splits[tail]
 
     @property
     def end(self) -> int:
@@ -85,17 +90,20 @@ class Vocabulary:
         words = list(chain.from_iterable(each))
         place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         symbol = self.symbol[place]
-        tails: dict[bytes, int] = {}
+        classes: dict[bytes, int] = {}
         for at in np.flatnonzero(place < 0).tolist():
-            tail = words[at][-2:]
-            if tail not in tails:
-                tails[tail] = self.class_of(tail)
-            symbol[at] = tails[tail]
+            word = words[at]
+            if word not in classes:
+                classes[word] = self.class_of(word)
+            symbol[at] = classes[word]
         return words, starts, place, symbol
 
 
-def vocabulary(counts: DataFrame, known: int, frequent: int, classes: int) -> Vocabulary:
-    """Bounded tables for the driver: at most ``known`` of the most frequent words and one total for each class."""
+def vocabulary(counts: DataFrame, known: int, frequent: int, classes: int, class_tokens: int = 2_000_000) -> Vocabulary:
+    """Tables for the driver: at most ``known`` of the most frequent words and one total for each class.
+
+    A class of last bytes with more than about ``class_tokens`` tokens is split by word, so classes don't grow with the corpus.
+    """
     level = F.floor(F.log2("n") * 16).cast("int")
     above = 0  # the lowest level from which on words are few enough
     lowest = 10_000
@@ -105,17 +113,24 @@ def vocabulary(counts: DataFrame, known: int, frequent: int, classes: int) -> Vo
             break
         lowest = row["level"]
     top = counts.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    of_class = (F.crc32(F.substring("word", -2, 2)) % classes).cast("int").alias("class")
-    totals = counts.groupBy(of_class).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     words, count = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
     own = min(frequent, len(words))
-    found = Vocabulary(dict(zip(words, range(len(words)))), np.append(count, 0), np.zeros(len(words) + 1, np.int64), frequent, classes,
-                       np.zeros(frequent + classes), np.zeros(frequent + classes), int(totals["n"].sum()), int(totals["words"].sum()))
+    tail = (F.crc32(F.substring("word", -2, 2)) % classes).cast("int")
+    sizes = np.zeros(classes)
+    for row in counts.groupBy(tail.alias("tail")).agg(F.sum("n").alias("n")).collect():
+        sizes[row["tail"]] = row["n"]
+    for w, n in zip(words[:own], count.tolist()):
+        sizes[zlib.crc32(w[-2:]) % classes] -= n
+    splits = np.maximum(1, np.ceil(sizes / class_tokens)).astype(int)
+    first = (frequent + np.cumsum(splits) - splits).tolist()
+    of_class = F.get(F.lit(first), tail) + F.crc32("word") % F.get(F.lit(splits.tolist()), tail)
+    totals = counts.groupBy(of_class.cast("int").alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    found = Vocabulary(dict(zip(words, range(len(words)))), np.append(count, 0), np.zeros(len(words) + 1, np.int64), frequent, first,
+                       splits.tolist(), np.zeros(frequent + splits.sum()), int(totals["n"].sum()), int(totals["words"].sum()))
     found.symbol[:-1] = [i if i < own else found.class_of(w) for i, w in enumerate(words)]
-    found.symbol_tokens[frequent + totals["class"]], found.symbol_words[frequent + totals["class"]] = totals["n"], totals["words"]
+    found.symbol_tokens[totals["class"]] = totals["n"]
     for i, w in enumerate(words[:own]):
         found.symbol_tokens[[i, found.class_of(w)]] += count[i], -count[i]
-        found.symbol_words[[i, found.class_of(w)]] += 1, -1
     return found
 
 
@@ -201,6 +216,93 @@ def trained_model(docs: DataFrame, vocab: Vocabulary, size: int = 16) -> Model:
     return model
 
 
+class Level:
+    """A softmax below the symbols: context vectors that start from those of the level above, and outputs that start from their ``share``."""
+
+    def __init__(self, before: np.ndarray, further: np.ndarray, share: np.ndarray):
+        self.share = share / share.sum()
+        self.rng = np.random.default_rng(5)
+        output = self.rng.normal(0, 0.1, (len(share), before.shape[1] + 1)).astype(np.float32)
+        output[:, -1] = np.log(self.share)
+        self.tables = [before.copy(), further.copy(), output]
+        self.seen = [np.full_like(t, 1e-2) for t in self.tables]
+
+    def context(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """The predicted vectors, with a one for the bias at the end."""
+        before, further, output = self.tables
+        found = np.ones((len(one), output.shape[1]), np.float32)
+        np.add(before.take(one, 0), further.take(two, 0), out=found[:, :-1])
+        return found
+
+    def _move(self, which: int, places: np.ndarray, rows: np.ndarray, rate: float) -> None:
+        order = np.argsort(places.astype(np.int16) if len(self.tables[which]) < 1 << 15 else places, kind="stable")
+        ordered = places.take(order)
+        first = np.flatnonzero(np.diff(ordered, prepend=-1))
+        moved, slope = ordered.take(first), np.add.reduceat(rows.take(order, 0), first)
+        seen = self.seen[which].take(moved, 0) + slope * slope
+        self.seen[which][moved] = seen
+        self.tables[which][moved] += rate * slope / np.sqrt(seen)
+
+    def train(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, samples: int = 16, batch: int = 1024, rate: float = 0.1) -> None:
+        """Noise-contrastive estimation with Adagrad steps, as for the symbols."""
+        odds = np.log(samples * self.share).astype(np.float32)
+        draws = np.searchsorted(np.cumsum(self.share)[:-1], self.rng.random((-(-len(target) // batch), samples)), side="right")
+        output = self.tables[2]
+        for drawn, at in zip(draws, range(0, len(target), batch)):
+            a, b, t = one[at:at + batch], two[at:at + batch], target[at:at + batch]
+            guess, wanted, noise = self.context(a, b), output.take(t, 0), output.take(drawn, 0)
+            right = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, wanted) - odds.take(t)))
+            wrong = -1 / (1 + np.exp(odds.take(drawn) - guess @ noise.T))
+            back = (right[:, None] * wanted + wrong @ noise)[:, :-1]
+            self._move(0, a, back, rate)
+            self._move(1, b, back, rate)
+            self._move(2, np.concatenate([t, drawn]), np.concatenate([guess * right[:, None], wrong.T @ guess]), rate)
+
+    def log_probability(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, held: int = 1 << 17) -> np.ndarray:
+        """Of each target among all outputs, with about ``held`` products at once."""
+        found, step = np.empty(len(target), np.float32), max(1, held // len(self.share))
+        output = np.ascontiguousarray(self.tables[2].T)
+        for at in range(0, len(target), step):
+            weight = self.context(one[at:at + step], two[at:at + step]) @ output
+            wanted = weight[np.arange(len(weight)), target[at:at + step]]
+            found[at:at + step] = wanted - np.log(np.exp(weight, out=weight).sum(1))
+        return found
+
+
+def word_scores(model: Model, one: np.ndarray, two: np.ndarray, word: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of a class its word's count in training and the word's log-probability within the class.
+
+    Words are put into groups by frequency, about as many groups as words in each. Words without a training token share one place.
+    """
+    words, code = np.unique(word, return_inverse=True)
+    count = np.bincount(code[training], minlength=len(words))
+    order = np.argsort(-count, kind="stable")
+    known = np.count_nonzero(count)
+    rank = np.empty(len(words), np.int64)
+    rank[order] = np.minimum(np.arange(len(words)), known)
+    share = np.append(count[order[:known]], 0.5)
+    size = int(np.ceil(np.sqrt(len(share))))
+    place = rank[code]
+    group = place // size
+    found = np.zeros(len(word))
+    top = Level(*model.parts(model.table)[:2], np.add.reduceat(share, np.arange(0, len(share), size)))
+    if len(top.share) > 1:
+        top.train(one[training], two[training], group[training])
+        found += top.log_probability(one, two, group)
+    by_group = np.argsort(group, kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=len(top.share)))
+    for g, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+        own, within = by_group[start:end], share[g * size:(g + 1) * size]
+        if len(own) and len(within) > 1:
+            level, a, b, target, learned = Level(*top.tables[:2], within), one[own], two[own], place[own] - g * size, training[own]
+            level.train(a[learned], b[learned], target[learned])
+            found[own] += level.log_probability(a, b, target)
+    return count[code], found
+
+
+PARTIAL = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double"
+
+
 def score_texts(docs: DataFrame, held_out: Column, known: int = 100_000, frequent: int = 448, classes: int = 64) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``doc_id, text``.
 
@@ -208,56 +310,72 @@ def score_texts(docs: DataFrame, held_out: Column, known: int = 100_000, frequen
     under the model. ``base_score`` is that from word counts alone: the sum over tokens of
     ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``. ``n_known`` counts tokens that the training texts have.
 
-    Words beyond about the ``known`` most frequent get their counts by a join, so no vocabulary has to fit in memory. A null or
-    empty text is its end alone. A row whose ``held_out`` is null is held out. Repeated rows are
+    The ``frequent`` most frequent words are scored where the text is read. The tokens of all others are dealt by class, where
+    their words are counted, trained and scored, so no vocabulary has to fit in memory; the ``known`` most frequent words are dealt by
+    number. A null or empty text is its end alone. A row whose ``held_out`` is null is held out. Repeated rows are
     scored as often as they come; an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     training = rows.where("not held_out")
-    counts = cut_lineage(word_counts(training))
-    vocab = vocabulary(counts, known, frequent, classes)
+    vocab = vocabulary(cut_lineage(word_counts(training)), known, frequent, classes)
     model = trained_model(training, vocab)
     shared = docs.sparkSession.sparkContext.broadcast((vocab, model, model.normalisers().astype(np.float32)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, model, normalisers = shared.value
         row = TaskContext.get().partitionId() << 36
         whole = np.log10(vocab.tokens + 0.5 * (vocab.words + 1))
-        # A class spreads its probability over its words by count; a frequent word is a symbol of its own.
-        inside = np.log10(vocab.symbol_tokens + 0.5 * (vocab.symbol_words + 1))
         for batch in _slices(batches):
             words, starts, place, symbol = vocab.read(batch.column("text").to_pylist())
-            symbols = model.log_probability(*contexts(symbol, starts, vocab.end), symbol, normalisers) / np.log(10)
-            count = vocab.count[place]
-            weight = np.where(place < 0, 0.0, np.log10(count + 0.5))
-            shared_symbol = symbol >= vocab.frequent
-            within = np.where(shared_symbol, weight - inside[symbol], 0.0)
+            one, two = contexts(symbol, starts, vocab.end)
+            symbols = model.log_probability(one, two, symbol, normalisers) / np.log(10)
             length = np.diff(starts, append=len(words))
-            number, rare = np.arange(row, row + len(starts)), np.flatnonzero(place < 0)
-            row += len(starts)
-            # One row for each text, under a key that no word has, and one for each word whose count isn't held.
-            keys = [b"  %d" % n for n in number.tolist()]
-            owner = np.repeat(np.arange(len(starts)), length)[rare]
-            ids = batch.column("doc_id")
-
-            def column(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-                return pa.array(np.concatenate([values, np.zeros(len(rare), values.dtype)]), kind)
+            own = symbol < vocab.frequent
+            count = np.where(own, vocab.count[place], 0)
+            held = batch.column("held_out").to_numpy(zero_copy_only=False)
+            # The tokens of each class in one row, each with twice its text's place in the batch, and one more if held out.
+            rest = np.flatnonzero(~own)
+            rest = rest[np.argsort(symbol[rest], kind="stable")]
+            ends = np.flatnonzero(np.diff(symbol[rest], append=-1)) + 1
+            number = place[rest]
+            for at in np.flatnonzero(number < 0).tolist():
+                number[at] = ~(int.from_bytes(blake2b(words[rest[at]], digest_size=8).digest()) >> 1)
+            text = np.repeat(np.arange(len(starts)) * 2 + held, length)[rest]
+            packed = [[values[a:b].astype(kind).tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+                      for values, kind in ((text, np.uint16), (one[rest], np.uint16), (two[rest], np.uint16), (number, np.int64))]
+            texts, dealt = len(starts), len(ends)
+
+            def column(values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
+                return pa.concat_arrays([pa.array(values, kind), pa.nulls(dealt, kind)])
 
             yield pa.record_batch([
-                pa.concat_arrays([ids, ids.take(pa.array(owner))]), pa.array(np.concatenate([number, number[owner]])),
-                pa.concat_arrays([batch.column("held_out"), batch.column("held_out").take(pa.array(owner))]),
-                pa.array(keys + [words[i] for i in rare.tolist()], pa.binary()), column(length, pa.int64()),
+                pa.array([-1 - row] * texts + symbol[rest[ends - 1]].tolist(), pa.int64()),
+                pa.array([*range(row, row + texts), *[row] * dealt], pa.int64()),
+                column(batch.column("doc_id"), pa.int64()), column(batch.column("held_out"), pa.bool_()), column(length, pa.int64()),
                 column(np.add.reduceat((count > 0).astype(np.int64), starts), pa.int64()),
-                column(np.add.reduceat(weight, starts) - length * whole, pa.float64()),
-                column(np.add.reduceat(symbols + within, starts), pa.float64())],
-                names=["doc_id", "row", "held_out", "word", "n_tokens", "n_known", "base", "model"])
-
-    scored = rows.mapInArrow(score, "doc_id long, row long, held_out boolean, word binary, n_tokens long, n_known long, "
-                                    "base double, model double")
-    is_word = ~F.startswith("word", F.lit(b"  "))
-    found = F.coalesce("n", F.lit(0))
-    rare = F.when(is_word, F.log10(found + 0.5)).otherwise(0.0)
-    return (scored.join(counts, "word", "left").groupBy("row", "doc_id", "held_out").agg(
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count_if(is_word & (found > 0))).alias("n_known"),
-        F.sum(F.col("base") + rare).alias("base_score"), F.sum(F.col("model") + rare).alias("score"))
+                column(np.add.reduceat(np.where(own, np.log10(count + 0.5), 0), starts) - length * whole, pa.float64()),
+                column(np.add.reduceat(symbols, starts), pa.float64()),
+                *(pa.array([None] * texts + values, pa.binary()) for values in packed)],
+                names=["class", "row", "doc_id", "held_out", "n_tokens", "n_known", "base", "model", "texts", "one", "two", "words"])
+            row += texts
+
+    def score(part: pa.Table) -> pa.Table:
+        names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "model"]
+        if part.column("class")[0].as_py() < 0:  # texts, with what their frequent words and classes add
+            return part.select(names)
+        part = part.sort_by("row")
+        text, one, two, word = (np.frombuffer(b"".join(part.column(c).to_pylist()), kind) for c, kind in (
+            ("texts", np.uint16), ("one", np.uint16), ("two", np.uint16), ("words", np.int64)))
+        sizes = [len(x) // 2 for x in part.column("texts").to_pylist()]
+        row = np.repeat(part.column("row").to_numpy(), sizes) + (text >> 1)
+        count, within = word_scores(shared.value[1], one, two, word, text % 2 == 0)
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        return pa.table([row[first], pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.bool_()), np.zeros(len(first), np.int64),
+                         np.add.reduceat((count > 0).astype(np.int64), first), np.add.reduceat(np.log10(count + 0.5), first),
+                         np.add.reduceat(within, first) / np.log(10)], names=names)
+
+    dealt = rows.mapInArrow(read, f"class long, {PARTIAL}, texts binary, one binary, two binary, words binary")
+    return (dealt.groupBy("class").applyInArrow(score, PARTIAL).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("model").alias("score"))
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(vocab.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
