@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import language_model, packing, page_text, piece_codec, secret_scan, sharding, simhash, top_matches, toxicity, vector_links
+from reelscope.llm import language_model, packing, page_text, piece_codec, quality, secret_scan, sharding, simhash, top_matches, toxicity, vector_links
 from reelscope.session import work_path
 from reelscope.sources.tables import read_table
 
@@ -84,6 +84,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learned from the good ones among four fifths of them."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(True))
+    learned_from = docs.where(~held_out)
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    model = quality.train_classifier(learned_from.join(good, "doc_id", "left_semi"), learned_from)
+    return docs.select("doc_id", held_out.alias("held_out"), quality.quality("text", model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.main_text(read_table(spark, tables_dir, "pages"))
