@@ -94,17 +94,22 @@ def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(min(1.0, *((unlabelled >= t).mean() / (good >= t).mean() for t in limits)))
 
 
-def train_classifier(trusted: DataFrame, unlabelled: DataFrame, max_texts: int = 20_000) -> Classifier | None:
-    """A classifier from two tables ``doc_id, text``: from at most ``max_texts`` of each, chosen by a hash of the id.
+def train_classifier(docs: DataFrame, trusted: DataFrame, max_texts: int = 20_000) -> Classifier | None:
+    """A classifier from all ``docs`` (``doc_id, text``), of which those in ``trusted`` (``doc_id``) are good.
 
-    Only the texts' measures reach Spark's driver. Without a text on either side there is nothing to learn: None.
+    It learns from at most ``max_texts`` of each, chosen by a hash of the id. Ids are chosen first, so that no
+    text is shuffled, and only the texts' measures reach Spark's driver. A null ``doc_id`` is never chosen, and a
+    repeated one counts once. Without a text on either side there is nothing to learn: None.
     """
     measure = F.pandas_udf(lambda texts: pd.Series([make_up(t) for t in texts], dtype=object), "array<double>")
-    samples = []
-    for texts in (trusted, unlabelled):
-        chosen = texts.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-        samples.append(np.array([r.measures for r in chosen.select(measure("text").alias("measures")).collect()]))
-    good, all_ = samples
+    chosen = [ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+              .select("doc_id", F.lit(good).alias("good")) for good, ids in ((0, docs), (1, trusted))]
+    by_id = chosen[0].unionByName(chosen[1]).groupBy("doc_id").agg(F.min("good").alias("least"), F.max("good").alias("good"))
+    # At most twice ``max_texts`` ids, which every task can hold.
+    rows = (docs.select("doc_id", "text").join(F.broadcast(by_id), "doc_id")
+            .select("doc_id", "least", "good", measure("text").alias("measures"))
+            .groupBy("doc_id").agg(F.min("least").alias("least"), F.max("good").alias("good"), F.min("measures").alias("measures")).collect())
+    good, all_ = (np.array([r.measures for r in rows if r[column] == value]) for column, value in (("good", 1), ("least", 0)))
     if not len(good) or not len(all_):
         return None
     prior = 0.5

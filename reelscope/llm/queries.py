@@ -88,9 +88,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality, learned from the good ones among four fifths of them."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     held_out = F.coalesce(_remainder(5) == 0, F.lit(True))
-    learned_from = docs.where(~held_out)
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    model = quality.train_classifier(learned_from.join(good, "doc_id", "left_semi"), learned_from)
+    model = quality.train_classifier(docs.where(~held_out), labels.where(~held_out & (F.col("quality") == 1)))
     return docs.select("doc_id", held_out.alias("held_out"), quality.quality("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
 

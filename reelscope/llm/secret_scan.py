@@ -9,6 +9,7 @@ with the expression. A rule without mandatory trigrams searches every text.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -85,15 +86,28 @@ def trigram_postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     return folded.select("row", F.explode(F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains("text", t))).alias("trigram"))
 
 
-def running_totals(numbers: Column, block: int = 128) -> Column:
-    """The sum of the numbers before each element, in blocks, so that long arrays don't take quadratic time."""
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, merge: Callable[[Column, Column], Column], levels: int = 2, block: int = 128) -> Column:
+    """For each number (long, 0 or more) the merged ones before it, 0 for the first.
+
+    Blocks of numbers are merged first, and blocks of blocks, so that long arrays take little more than linear time.
+    """
     def total(array: Column) -> Column:
-        return F.aggregate(array, F.lit(0).cast("long"), lambda a, x: a + x)
+        return F.aggregate(array, F.lit(0).cast("long"), lambda a, x: merge(a, x))
+
+    def each(own: Column) -> Column:
+        if not levels:
+            return F.transform(own, lambda x, i: total(F.slice(own, 1, i)))
+        starts = F.sequence(F.lit(0), F.floor((F.greatest(F.size(own), F.lit(1)) - 1) / block).cast("int"))
+        blocks = F.transform(starts, lambda b: total(F.slice(own, b * block + 1, block)))
+        return bound(running(blocks, merge, levels - 1, block), lambda before: F.transform(own, lambda x, i: merge(
+            before[F.floor(i / block).cast("int")], total(F.slice(own, F.floor(i / block).cast("int") * block + 1, i % block)))))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / block).cast("int")),
-                         lambda b: total(F.slice(numbers, b * block + 1, block)))
-    return F.transform(numbers, lambda x, i: total(F.slice(blocks, 1, F.floor(i / block).cast("int")))
-                       + total(F.slice(numbers, F.floor(i / block).cast("int") * block + 1, i % block)))
+    return bound(numbers, each)
 
 
 def _candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -139,7 +153,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         searched = searched.withColumn(f"steps_{r.kind}", F.zip_with(gaps, f"all_{r.kind}", lambda g, m: g + F.length(m)))
     spans = []
     for place, r in enumerate(rules):
-        ends = F.zip_with(running_totals(F.col(f"steps_{r.kind}")), f"steps_{r.kind}", lambda before, step: before + step)
+        ends = F.zip_with(running(F.col(f"steps_{r.kind}"), lambda a, x: a + x), f"steps_{r.kind}", lambda before, step: before + step)
         matches = F.filter(F.arrays_zip(ends.alias("e"), F.col(f"all_{r.kind}").alias("m"), F.col(f"size_{r.kind}").alias("n")),
                            lambda x: x["n"] >= r.min_length)
         spans.append(F.coalesce(F.when(F.size(f"all_{r.kind}") > 0, F.transform(matches, lambda x: F.struct(
@@ -150,15 +164,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with ``mark`` in place of each span; overlapping spans get one mark."""
-    start = F.struct(F.lit(0).cast("long").alias("upto"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        apart = span["start"] >= done["upto"]
-        before = F.substring(text, (done["upto"] + 1).cast("int"), (span["start"] - done["upto"]).cast("int"))
-        return F.struct(F.greatest(done["upto"], span["end"]).alias("upto"),
-                        F.when(apart, F.concat(done["parts"], F.array(before, F.lit(mark)))).otherwise(done["parts"]).alias("parts"))
+    def pieces(characters: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, (start + 1).cast("int"), (end - start).cast("int")), "")
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, (done["upto"] + 1).cast("int"), F.length(text)))
+        ends = F.transform(spans, lambda s: s["end"])
+        # Up to where the spans before each one reach: the text goes on from there.
+        kept = F.zip_with(spans, running(ends, F.greatest), lambda s, upto: F.when(
+            s["start"] >= upto, F.concat(between(upto, s["start"]), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(kept, ""), between(F.array_max(ends), F.size(characters).cast("long")))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(F.split(text, ""), pieces)).otherwise(text)

@@ -27,7 +27,7 @@ def test_held_out_accuracy(spark):
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
     learned = docs.where("doc_id < 1000")
     good = learned.where("doc_id % 5 > 0 and doc_id % 3 = 0")
-    model = train_classifier(good, learned)
+    model = train_classifier(learned, good)
     scores = {r.doc_id: r.score for r in docs.select("doc_id", quality("text", model).alias("score")).collect()}
     held_out = rows[1000:]
     assert sum((scores[i] >= 0.3) == bool(q) for i, _, q in held_out) >= 0.97 * len(held_out)
@@ -42,7 +42,7 @@ def test_prior_is_the_share_of_good_ones():
 def test_odd_rows(spark):
     rows = [(1, None), (1, None), (None, ""), (2, " \n "), (3, "\U0001f3ac" * 9), (4, "ka " * 200_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("clash"))
-    for model in (train_classifier(docs, docs), train_classifier(docs.limit(0), docs)):
+    for model in (train_classifier(docs, docs), train_classifier(docs, docs.limit(0))):
         found = [r[0] for r in docs.select(quality("text", model)).collect()]
         assert len(found) == 6 and len(set(found[:4])) == 1 and all(0 <= s <= 1 for s in found)
     assert docs.limit(0).select(quality("text", None)).count() == 0
