@@ -143,7 +143,8 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = True  # a word that only looks like a mark once it is lower-cased is none
         self.merge = self.tokenizer.model.tokenize
         self.max_words, self.known = max_words, {"": b""}
 
@@ -170,8 +171,18 @@ class TextEncoder:
         self._encode(list(parts - plain))
         self.known.update((w, self.known[s] + self.known[w[len(s):]]) for w, s in split.items())
 
+    def _encode_marked(self, text: str) -> bytes:
+        """A text that holds marks such as the end of a text, each of which has an id of its own."""
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return np.array(ids, "<u4").tobytes()
+
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         for text in texts:
+            if text and any(mark in text for mark in self.marks):
+                yield self._encode_marked(text)
+                continue
             # A final sigma is lower-cased like any other.
             words = (text or "").replace("Σ", "σ").lower().replace("\n", " ").split(" ")
             missing = set(words).difference(self.known)

@@ -28,8 +28,7 @@ def test_fullest_choice_matches_brute_force():
 def test_encoder_gives_the_tokenizers_ids():
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(vocabulary())
-    whole.encode_special_tokens = True
-    texts = ["Plain words, twice. Plain words!", "", "It's ΣΟΦΟΣ\tand\x1cİstanbul été \n\n 12ab3 <|endoftext|>", "a" * 3000, "日本語 😀😀 x\r\ny", None]
+    texts = ["Plain words, twice. Plain words!", "", "It's ΣΟΦΟΣ\tand\x1cİstanbul été \n\n 12ab3 <|endoftext|>", "a" * 3000, "no <|ENDOFTEXT|> mark", "日本語 😀😀 x\r\ny", None]
     encode = TextEncoder(vocabulary(), max_words=3)
     for text, ids in zip(texts, encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
