@@ -19,6 +19,7 @@ from reelscope.plans import (
     graph,
     history,
     loading,
+    lookalikes,
     publishing,
     quality,
     rankings,
@@ -27,6 +28,7 @@ from reelscope.plans import (
     similarity,
     sketches,
     sql_reports,
+    tastes,
     trends,
     unified,
 )
@@ -489,3 +491,67 @@ def refresh_reports_from_files(spark: SparkSession, tables_dir: str, min_count:
     tables.commit(replace={"movie_stats": reports.movie_rating_stats(facts)})
     tables.commit(replace={"reports": publishing.report_rows(tables.read("movies"), tables.read("movie_stats"), min_count, k)})
     return tables.read("reports")
+
+
+def rating_as_catalogued(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every current rating with the title and genres that its movie had when it was rated, written to a table."""
+    root = out_dir or work_path(spark, "rating_as_catalogued")
+    current = unified_ratings(spark, tables_dir, f"{root}/ratings")
+    history = catalogue_history(spark, tables_dir, f"{root}/catalogue")
+    path = f"{root}/catalogued/run-{uuid.uuid4().hex[:12]}"
+    return _write_and_read(unified.rating_as_catalogued(current, history), path)
+
+
+# --- tastes of the viewer panel ---------------------------------------------
+
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "panel_ratings")
+
+
+def panel_top_n_recommendations(spark: SparkSession, tables_dir: str, n: int = 10, cutoff: int = recommend.DEFAULT_CUTOFF,
+                                out_dir: str | None = None) -> DataFrame:
+    """Ten unrated catalogue movies for each panel viewer, by what they like, written to a table.
+
+    Learned from ratings before ``cutoff``. The table ``hits`` beside it says how many of them the viewers liked
+    later, and how many of the most-rated movies.
+    """
+    root = out_dir or work_path(spark, "panel_top_n_recommendations")
+    ratings, movies = _panel(spark, tables_dir), _movies(spark, tables_dir)
+    train, test = recommend.time_split(ratings, cutoff)
+    popular = cut_lineage(recommend.top_n_recommendations(ratings, movies, n, cutoff))
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    personal = _write_and_read(tastes.personal_recommendations(cut_lineage(train), popular, movies, n), f"{root}/recommendations/{run}")
+    tastes.hits({"personal": personal, "most rated": popular}, test).write.parquet(f"{root}/hits/{run}")
+    return personal
+
+
+def movies_liked_together(spark: SparkSession, tables_dir: str, min_viewers: int = 20) -> DataFrame:
+    """Sets of three or more movies that at least ``min_viewers`` panel viewers like as a whole."""
+    return tastes.movies_liked_together(_panel(spark, tables_dir), min_viewers)
+
+
+def next_movie_patterns(spark: SparkSession, tables_dir: str, min_viewers: int = 20) -> DataFrame:
+    """Orders in which at least ``min_viewers`` panel viewers come to like movies."""
+    return tastes.next_movie_patterns(_panel(spark, tables_dir), min_viewers)
+
+
+# --- near copies, bursts and central movies ----------------------------------
+
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue titles of the same year that are one or two edits apart."""
+    return lookalikes.similar_titles(_movies(spark, tables_dir))
+
+
+def copied_rating_histories(spark: SparkSession, tables_dir: str, min_ratings: int = 20, min_likeness: float = 0.8) -> DataFrame:
+    """Pairs of raters with nearly the same rating history."""
+    return lookalikes.copied_rating_histories(_ratings(spark, tables_dir), min_ratings, min_likeness)
+
+
+def rating_bursts(spark: SparkSession, tables_dir: str, min_strength: float = 25.0) -> DataFrame:
+    """When each movie's share of all ratings changed most, and whether it did."""
+    return trends.rating_bursts(_ratings(spark, tables_dir), min_strength)
+
+
+def central_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies ranked by their place in the graph of raters and movies."""
+    return graph.central_movies(_ratings(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""The rating graph: users linked to the movies they rated, and its connected components."""
+"""The rating graph: users linked to the movies they rated, its connected components and its central movies."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.operators.graph import connected_components
+from reelscope.session import cut_lineage
 
 
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
@@ -23,3 +24,36 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("_movie"), 1)).alias("users"))
     return (tagged.where("_movie").join(sizes, "component")
             .select(F.col("_id").alias("movieId"), F.col("_first_movie").alias("component"), "movies", "users"))
+
+
+def central_movies(ratings: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 100) -> DataFrame:
+    """``movieId, raters, centrality``: movies by their place in the rating graph; all centralities add up to 1.
+
+    Rank spreads along the links (PageRank): each user passes theirs on to the movies they rated in equal
+    parts, and each movie to its raters. A rating of someone who rated little else counts for more than one of
+    many, and movies gain by sharing raters with central ones. Rounds stop when all movies together move by less than ``tol``.
+
+    Both steps are combined into one round from movies to movies, and each sums up before it shuffles. Only the
+    table of movies is checkpointed in a round.
+    """
+    links = cut_lineage(ratings.where(F.col("movieId").isNotNull()).select("userId", "movieId").distinct())
+    users = links.groupBy("userId").agg(F.count(F.lit(1)).alias("_rated"))
+    raters = links.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters"))
+    sized = cut_lineage(links.join(users, "userId").select("userId", "movieId", "_rated"))
+    n_movies, n_users = raters.count(), users.count()
+    if not n_movies:
+        return raters.withColumn("centrality", F.lit(0.0))
+    rest = (1 - damping) / (n_movies + n_users)
+    state = cut_lineage(raters.withColumn("rank", F.lit(1.0 / (n_movies + n_users))))
+    for _ in range(max_rounds):
+        to_users = (links.join(state.select("movieId", (F.col("rank") / F.col("raters")).alias("_part")), "movieId")
+                    .groupBy("userId").agg((F.lit(rest) + damping * F.sum("_part")).alias("_rank")))
+        to_movies = (sized.join(to_users, "userId").groupBy("movieId")
+                     .agg((F.lit(rest) + damping * F.sum(F.col("_rank") / F.col("_rated"))).alias("_new")))
+        state = cut_lineage(state.join(to_movies, "movieId").select("movieId", "raters", F.col("_new").alias("rank"), F.col("rank").alias("_old")))
+        if state.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] < tol:
+            break
+    else:
+        raise RuntimeError(f"the ranks still moved after {max_rounds} rounds")
+    total = state.agg(F.sum("rank")).first()[0]
+    return state.select("movieId", "raters", (F.col("rank") / total).alias("centrality"))

@@ -6,10 +6,15 @@ window's partition holds at most one row per calendar month, however active its
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.scores import epoch_date, is_valid_time, valid_score
+from reelscope.session import cut_lineage
 
 
 def _month_number(ts: str) -> Column:
@@ -44,6 +49,53 @@ def movie_rating_trend(ratings: DataFrame) -> DataFrame:
                           F.try_divide(F.sum("_sum").over(before), F.sum("_n").over(before)).alias("priorAvgScore"))
 
 
+def _strongest_split(months: list[tuple[int, int]], min_strength: float):
+    """For batches of movies with their monthly counts: the split of ``months`` (number, all ratings) with the greatest strength."""
+    number = np.array([m for m, _ in months])
+    upto = np.cumsum([n for _, n in months])
+    before, after = upto[:-1].astype(float), (upto[-1] - upto[:-1]).astype(float)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for movies in batches:
+            counts = np.zeros((len(movies), len(number)))
+            row = np.repeat(np.arange(len(movies)), movies["months"].map(len))
+            counts[row, np.searchsorted(number, np.concatenate(movies["months"].to_list()))] = np.concatenate(movies["counts"].to_list())
+            a = np.cumsum(counts, axis=1)
+            a, b = a[:, :-1], a[:, -1:] - a[:, :-1]
+            share = (a + b) / (before + after)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                terms = [np.where(x > 0, x * np.log(x / (share * total)), 0.0) for x, total in ((a, before), (b, after))]
+            strength = 2 * (terms[0] + terms[1])
+            best = strength.argmax(axis=1)  # the first of equals
+            at = np.arange(len(movies)), best
+            yield pd.DataFrame({"movieId": movies["movieId"], "_m": number[best + 1], "strength": strength[at], "share_before": a[at] / before[best],
+                                "share_after": b[at] / after[best], "changed": strength[at] >= min_strength})
+
+    return run
+
+
+def rating_bursts(ratings: DataFrame, min_strength: float = 25.0) -> DataFrame:
+    """Per movie the month from which on its share of all ratings changed most, with the share before and after.
+
+    Every month but the first splits the ratings in two. A split's strength is the likelihood ratio of two shares
+    against one throughout, so that a steady share is no change however the volume grows; ``changed`` is true
+    from ``min_strength`` on. Ratings of a single month have no split and give no rows. There are 384 valid
+    months at most: the list of them, and each movie's counts, are small.
+    """
+    monthly = cut_lineage(ratings.where(F.col("movieId").isNotNull() & is_valid_time("timestamp"))
+                          .groupBy("movieId", _month_number("timestamp").alias("_m")).agg(F.count(F.lit(1)).alias("_n")))
+    months = [tuple(r) for r in monthly.groupBy("_m").agg(F.sum("_n")).orderBy("_m").collect()]
+    own = F.sort_array(F.collect_list(F.struct("_m", "_n")))
+    schema = "movieId bigint, _m int, strength double, share_before double, share_after double, changed boolean"
+    if len(months) < 2:
+        found = monthly.sparkSession.createDataFrame([], schema)
+    else:
+        found = (monthly.groupBy("movieId").agg(own.alias("_own"))
+                 .select("movieId", F.col("_own._m").alias("months"), F.col("_own._n").alias("counts"))
+                 .mapInPandas(_strongest_split(months, min_strength), schema))
+    return found.select("movieId", _month_text("_m").alias("month"), "strength", "share_before", "share_after", "changed")
+
+
 # Reference answers in DuckDB SQL over the table ``ratings``.
 RATER_RETENTION_SQL = """
 WITH a AS (SELECT DISTINCT userId, date_trunc('month', make_timestamp("timestamp" * 1000000)) AS m FROM ratings
@@ -68,3 +120,19 @@ SELECT k.movieId, strftime(k.m, '%Y-%m') AS month,
 FROM k JOIN r ON r.movieId = k.movieId AND date_diff('month', r.m, k.m) BETWEEN 0 AND 23
 GROUP BY k.movieId, k.m
 """
+
+RATING_BURSTS_SQL = """
+WITH r AS (SELECT movieId, date_trunc('month', make_timestamp("timestamp" * 1000000)) AS m FROM ratings
+           WHERE movieId IS NOT NULL AND "timestamp" >= 788918400 AND "timestamp" < 1798761600),
+g AS (SELECT m, CAST(count(*) AS DOUBLE) AS n FROM r GROUP BY 1),
+s AS (SELECT m, coalesce(sum(n) OVER (ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pa,
+             sum(n) OVER () AS total FROM g),
+c AS (SELECT k.movieId, s.m, s.pa, s.total - s.pa AS pb,
+             CAST((SELECT count(*) FROM r WHERE r.movieId = k.movieId AND r.m < s.m) AS DOUBLE) AS a, k.n
+      FROM (SELECT movieId, CAST(count(*) AS DOUBLE) AS n FROM r GROUP BY 1) k CROSS JOIN s WHERE s.pa > 0),
+t AS (SELECT movieId, m, a / pa AS share_before, (n - a) / pb AS share_after,
+             2 * (CASE WHEN a > 0 THEN a * ln(a / (n * pa / (pa + pb))) ELSE 0 END
+                + CASE WHEN n > a THEN (n - a) * ln((n - a) / (n * pb / (pa + pb))) ELSE 0 END) AS strength FROM c),
+o AS (SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY strength DESC, m) AS place FROM t)
+SELECT movieId, strftime(m, '%Y-%m') AS month, strength, share_before, share_after, strength >= 25 AS changed FROM o WHERE place = 1
+"""

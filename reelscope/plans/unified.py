@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions.scores import epoch_timestamp, is_valid_time, valid_score
+from reelscope.functions.scores import epoch_date, epoch_timestamp, is_valid_time, valid_score
 from reelscope.operators.aggregates import count_by_key
 from reelscope.plans.catalogue import title_year_parse
 from reelscope.sources.landing import drop_date
@@ -61,6 +61,20 @@ def catalogue_history(movies: DataFrame, export_rows: DataFrame) -> DataFrame:
                           F.lead("valid_from").over(in_order).alias("valid_to"))
 
 
+def rating_as_catalogued(ratings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each rating with the version, title and genres that its movie had on the day (UTC) of the rating.
+
+    ``history`` is that of :func:`catalogue_history`, where at most one version holds on a day; a rating from before its
+    movie's first version, or of a movie in no catalogue, keeps nulls. The join is by movie with the days as a
+    condition, so that Spark can split the ratings of a popular movie over several tasks.
+    """
+    day = epoch_date(F.unix_seconds("rated_at")).cast("string")
+    holds = (F.coalesce(F.col("h.valid_from") <= F.col("r._day"), F.lit(True))
+             & F.coalesce(F.col("h.valid_to") > F.col("r._day"), F.lit(True)))
+    return (ratings.withColumn("_day", day).alias("r").join(history.alias("h"), (F.col("r.movieId") == F.col("h.movieId")) & holds, "left")
+            .select("r.userId", "r.movieId", "r.score", "r.rated_at", "h.version", "h.title", "h.genres"))
+
+
 def duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movies that share name and years with another, their ratings, and the most rated of the group as the one to keep."""
     same = ["_name", "year", "year_end"]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pytest
+
 from reelscope.operators.graph import connected_components
-from reelscope.plans.graph import rating_graph_components
+from reelscope.plans.graph import central_movies, rating_graph_components
 from tests.conftest import data_root
 
 
@@ -58,3 +61,20 @@ def test_rating_graph_keeps_large_ids(spark):
     big = 2 ** 60 + 1
     ratings = spark.createDataFrame([(5, big), (5, big + 2), (6, 7)], "userId long, movieId long")
     assert {tuple(r) for r in rating_graph_components(ratings).collect()} == {(big, big, 2, 1), (big + 2, big, 2, 1), (7, 7, 1, 1)}
+
+
+def test_central_movies_equal_a_dense_solution(spark):
+    rng = np.random.default_rng(3)
+    # Made-up ratings: movie 0 is rated by all, the others by few.
+    links = {(u, 0) for u in range(30)} | {(int(u), int(m)) for u, m in zip(rng.integers(0, 30, 60), rng.integers(1, 12, 60))}
+    movies = sorted({m for _, m in links})
+    step = np.zeros((30 + len(movies),) * 2)
+    for u, m in links:
+        step[u, 30 + movies.index(m)] = step[30 + movies.index(m), u] = 1
+    step /= step.sum(axis=0)
+    rank = np.linalg.solve(np.eye(len(step)) - 0.85 * step, np.full(len(step), 0.15 / len(step)))[30:]
+    ratings = spark.createDataFrame([*links, *links, (1, None)], "userId long, movieId long")
+    found = {r.movieId: r for r in central_movies(ratings, tol=1e-9).collect()}
+    assert [found[m].centrality for m in movies] == pytest.approx((rank / rank.sum()).tolist(), abs=1e-7)
+    assert found[0].raters == 30 and len(found) == len(movies)
+    assert central_movies(ratings.limit(0)).count() == 0

@@ -16,6 +16,7 @@ from tests.conftest import assert_same_rows, data_root, duckdb_frame
     ("rater_retention", trends.RATER_RETENTION_SQL),
     ("movie_rating_trend", trends.MOVIE_RATING_TREND_SQL),
     ("duplicate_movies", unified.DUPLICATE_MOVIES_SQL),
+    ("rating_bursts", trends.RATING_BURSTS_SQL),
 ])
 def test_jobs_match_reference_sql(spark, name, sql):
     tables = os.path.join(data_root(), "sf0.01")
@@ -41,6 +42,42 @@ def test_catalogue_history(spark):
         (2, 1, None, None, None, None), (3, 1, "N", "y", "2026-11-03", None)]
 
 
+def test_planted_burst_is_found_and_a_steady_share_is_none(spark):
+    month = lambda m: int(dt.datetime(2020 + m // 12, m % 12 + 1, 5, tzinfo=dt.timezone.utc).timestamp())
+    rows = [(movie, month(m)) for m in range(24) for movie, n in ((1, 10 + 5 * m), (2, 2 if m < 15 else 40), (3, 20 + 10 * m)) for _ in range(n)]
+    ratings = spark.createDataFrame([*rows, (None, month(1)), (4, 0)], "movieId long, timestamp long")
+    found = {r.movieId: r for r in trends.rating_bursts(ratings).collect()}
+    assert found.keys() == {1, 2, 3} and found[2].month == "2021-04" and found[2].changed
+    steady = trends.rating_bursts(ratings.where("movieId != 2")).collect()
+    assert len(steady) == 2 and not any(r.changed for r in steady)
+    assert trends.rating_bursts(ratings.where("movieId = 4")).count() == 0
+
+
+def test_ratings_get_the_version_of_their_day(spark):
+    day = lambda d: dt.datetime(2026, 11, d, 23, 59, 59)
+    ratings = spark.createDataFrame([(u, m, 4.0, day(d)) for u, (m, d) in enumerate([(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 9)])],
+                                    "userId long, movieId long, score double, rated_at timestamp")
+    history = spark.createDataFrame([(1, 1, "A", "x", None, "2026-11-02"), (1, 2, None, "y", "2026-11-02", "2026-11-03"), (1, 3, "C", None, "2026-11-03", None),
+                                     (2, 1, "N", "z", "2026-11-02", None)],
+                                    "movieId long, version int, title string, genres string, valid_from string, valid_to string")
+    found = unified.rating_as_catalogued(ratings, history).orderBy("userId").collect()
+    assert [tuple(r)[4:] for r in found] == [(1, "A", "x"), (2, None, "y"), (3, "C", None), (None,) * 3, (1, "N", "z"), (None,) * 3]
+
+
+def test_catalogued_ratings_are_the_current_ones(spark, scratch_dir):
+    tables = os.path.join(data_root(), "sf0.001")
+    found = jobs.rating_as_catalogued(spark, tables, scratch_dir).toPandas()
+    ratings = jobs.unified_ratings(spark, tables, f"{scratch_dir}/ratings").toPandas()
+    versions = jobs.catalogue_history(spark, tables, f"{scratch_dir}/catalogue").toPandas()
+    joined = ratings.merge(versions, on="movieId", how="inner")
+    day = joined["rated_at"].dt.strftime("%Y-%m-%d")
+    joined = joined[(joined["valid_from"].isna() | (joined["valid_from"] <= day)) & (joined["valid_to"].isna() | (joined["valid_to"] > day))]
+    expected = ratings.merge(joined[["userId", "movieId", "version", "title", "genres"]], on=["userId", "movieId"], how="left")
+    by_pair = lambda rows: rows.sort_values(["userId", "movieId"])[["userId", "movieId", "score", "rated_at", "version", "title", "genres"]].reset_index(drop=True)
+    assert len(found) == len(ratings) and by_pair(found).astype(str).replace("None", "nan").equals(
+        by_pair(expected).astype(found.dtypes[by_pair(expected).columns].to_dict()).astype(str).replace("None", "nan"))
+
+
 def test_current_ratings(spark):
     schema = "userId long, movieId long, rating string, timestamp long"
     t = 1_700_000_000
