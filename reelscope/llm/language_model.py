@@ -102,7 +102,8 @@ class Vocabulary:
 def vocabulary(counts: DataFrame, known: int, frequent: int, classes: int, class_tokens: int = 2_000_000) -> Vocabulary:
     """Tables for the driver: at most ``known`` of the most frequent words and one total for each class.
 
-    A class of last bytes with more than about ``class_tokens`` tokens is split by word, so classes don't grow with the corpus.
+    A class of last bytes with more than about ``class_tokens`` tokens is split by word, and a word with
+    more becomes a symbol of its own, so classes don't grow with the corpus.
     """
     level = F.floor(F.log2("n") * 16).cast("int")
     above = 0  # the lowest level from which on words are few enough
@@ -114,6 +115,7 @@ def vocabulary(counts: DataFrame, known: int, frequent: int, classes: int, class
         lowest = row["level"]
     top = counts.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     words, count = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
+    frequent = max(frequent, int((count > class_tokens).sum()))
     own = min(frequent, len(words))
     tail = (F.crc32(F.substring("word", -2, 2)) % classes).cast("int")
     sizes = np.zeros(classes)
@@ -141,6 +143,11 @@ def contexts(symbol: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarr
     return one, two
 
 
+def short_order(places: np.ndarray, size: int) -> np.ndarray:
+    """A stable order of numbers below ``size``; numpy sorts short integers in linear time."""
+    return np.argsort(places.astype(np.int16) if size < 1 << 15 else places, kind="stable")
+
+
 class Model:
     """Vectors of the word before, the word two before and the predicted symbol, and the symbols' biases, side by side."""
 
@@ -173,22 +180,37 @@ class Model:
             np.multiply(guess, right[:, None], out=guess_right[:, :d])
             guess_right[:, d] = right
             for columns, symbol, rows in ((slice(0, d), a, back), (slice(d, 2 * d), b, back), (slice(2 * d, None), t, guess_right)):
-                order = np.argsort(symbol.astype(np.int16), kind="stable")  # numpy sorts short integers in linear time
+                order = short_order(symbol, len(self.table))
                 first = np.flatnonzero(np.diff(symbol.take(order), prepend=-1))
                 slope[symbol.take(order.take(first)), columns] = np.add.reduceat(rows.take(order, 0), first)
             np.add.at(slope[:, 2 * d:], drawn, np.column_stack([wrong.T @ guess, wrong.sum(0)]))
             self.seen += slope * slope
             self.table += rate * slope / np.sqrt(self.seen)
 
-    def normalisers(self) -> np.ndarray:
-        """The logarithm of the summed symbol weights for each pair of words before."""
-        before, further, output, bias = self.parts(self.table)
-        return np.stack([np.log(np.exp((further + row) @ output.T + bias).sum(1)) for row in before])
+    def normalisers(self, one: np.ndarray, two: np.ndarray, held: int = 1 << 22, most_known: int = 1 << 22) -> np.ndarray:
+        """The logarithm of the summed symbol weights after each pair of words before.
 
-    def log_probability(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
+        Only pairs that occur are computed, with about ``held`` products at once, and kept for later texts while they are few enough.
+        """
+        before, further, output, bias = map(np.ascontiguousarray, self.parts(self.table))
+        pairs, which = np.unique(one * np.int64(len(bias)) + two, return_inverse=True)
+        known, values = getattr(self, "known", (np.zeros(0, np.int64), np.zeros(0, np.float32)))
+        new = np.setdiff1d(pairs, known, assume_unique=True)
+        if len(known) + len(new) > most_known:
+            known, values, new = known[:0], values[:0], pairs
+        found, step = np.empty(len(new), np.float32), max(1, held // len(bias))
+        for at in range(0, len(new), step):
+            a, b = np.divmod(new[at:at + step], len(bias))
+            weight = (before.take(a, 0) + further.take(b, 0)) @ output.T + bias
+            found[at:at + step] = np.log(np.exp(weight, out=weight).sum(1))
+        place = np.searchsorted(known, new)
+        self.known = known, values = np.insert(known, place, new), np.insert(values, place, found)
+        return values.take(np.searchsorted(known, pairs)).take(which)
+
+    def log_probability(self, one: np.ndarray, two: np.ndarray, target: np.ndarray) -> np.ndarray:
         before, further, output, bias = map(np.ascontiguousarray, self.parts(self.table))
         weight = np.einsum("ij,ij->i", before.take(one, 0) + further.take(two, 0), output.take(target, 0))
-        return weight + bias.take(target) - normalisers[one, two]
+        return weight + bias.take(target) - self.normalisers(one, two)
 
 
 def trained_model(docs: DataFrame, vocab: Vocabulary, size: int = 16) -> Model:
@@ -235,7 +257,7 @@ class Level:
         return found
 
     def _move(self, which: int, places: np.ndarray, rows: np.ndarray, rate: float) -> None:
-        order = np.argsort(places.astype(np.int16) if len(self.tables[which]) < 1 << 15 else places, kind="stable")
+        order = short_order(places, len(self.tables[which]))
         ordered = places.take(order)
         first = np.flatnonzero(np.diff(ordered, prepend=-1))
         moved, slope = ordered.take(first), np.add.reduceat(rows.take(order, 0), first)
@@ -310,7 +332,7 @@ def score_texts(docs: DataFrame, held_out: Column, known: int = 100_000, frequen
     under the model. ``base_score`` is that from word counts alone: the sum over tokens of
     ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``. ``n_known`` counts tokens that the training texts have.
 
-    The ``frequent`` most frequent words are scored where the text is read. The tokens of all others are dealt by class, where
+    The ``frequent`` most frequent words (more in a large corpus) are scored where the text is read. The tokens of all others are dealt by class, where
     their words are counted, trained and scored, so no vocabulary has to fit in memory; the ``known`` most frequent words are dealt by
     number. A null or empty text is its end alone. A row whose ``held_out`` is null is held out. Repeated rows are
     scored as often as they come; an empty table gives no rows.
@@ -319,16 +341,16 @@ def score_texts(docs: DataFrame, held_out: Column, known: int = 100_000, frequen
     training = rows.where("not held_out")
     vocab = vocabulary(cut_lineage(word_counts(training)), known, frequent, classes)
     model = trained_model(training, vocab)
-    shared = docs.sparkSession.sparkContext.broadcast((vocab, model, model.normalisers().astype(np.float32)))
+    shared = docs.sparkSession.sparkContext.broadcast((vocab, model))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, model, normalisers = shared.value
+        vocab, model = shared.value
         row = TaskContext.get().partitionId() << 36
         whole = np.log10(vocab.tokens + 0.5 * (vocab.words + 1))
         for batch in _slices(batches):
             words, starts, place, symbol = vocab.read(batch.column("text").to_pylist())
             one, two = contexts(symbol, starts, vocab.end)
-            symbols = model.log_probability(one, two, symbol, normalisers) / np.log(10)
+            symbols = model.log_probability(one, two, symbol) / np.log(10)
             length = np.diff(starts, append=len(words))
             own = symbol < vocab.frequent
             count = np.where(own, vocab.count[place], 0)
@@ -342,7 +364,7 @@ def score_texts(docs: DataFrame, held_out: Column, known: int = 100_000, frequen
                 number[at] = ~(int.from_bytes(blake2b(words[rest[at]], digest_size=8).digest()) >> 1)
             text = np.repeat(np.arange(len(starts)) * 2 + held, length)[rest]
             packed = [[values[a:b].astype(kind).tobytes() for a, b in zip([0, *ends[:-1]], ends)]
-                      for values, kind in ((text, np.uint16), (one[rest], np.uint16), (two[rest], np.uint16), (number, np.int64))]
+                      for values, kind in ((text, np.uint16), (one[rest], np.uint32), (two[rest], np.uint32), (number, np.int64))]
             texts, dealt = len(starts), len(ends)
 
             def column(values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
@@ -365,7 +387,7 @@ def score_texts(docs: DataFrame, held_out: Column, known: int = 100_000, frequen
             return part.select(names)
         part = part.sort_by("row")
         text, one, two, word = (np.frombuffer(b"".join(part.column(c).to_pylist()), kind) for c, kind in (
-            ("texts", np.uint16), ("one", np.uint16), ("two", np.uint16), ("words", np.int64)))
+            ("texts", np.uint16), ("one", np.uint32), ("two", np.uint32), ("words", np.int64)))
         sizes = [len(x) // 2 for x in part.column("texts").to_pylist()]
         row = np.repeat(part.column("row").to_numpy(), sizes) + (text >> 1)
         count, within = word_scores(shared.value[1], one, two, word, text % 2 == 0)

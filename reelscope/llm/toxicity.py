@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of three letters, where gaps cost a factor each: so
 "id.iot" and "idiiot" stay close to "idiot". A support vector machine over the kernel with a set of landmark
-words (Nyström features) tells insults from other words. A text is as toxic as its worst word.
+words (Nyström features) tells insults from other words. A text is as toxic as its worst word. Letters
+that stand one by one, as in "i d i o t", are read as a word too.
 
 Only texts carry labels. Words and word beginnings that stand in toxic texts far more often than
 chance allows are taken as insults, words of clean texts as harmless ones.
@@ -11,6 +12,7 @@ chance allows are taken as insults, words of clean texts as harmless ones.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,6 +26,13 @@ LETTERS, START = 32, 31
 SIGNS = ".,;:!?|%*&$#()[]{}<>\"'`~^_=+/\\-"
 STEMS = (4, 5, 6, 7)
 TEXTS_AT_ONCE = 500
+_SPELLED = re.compile(r"(?<!\S)\w(?:[^\w\n]{1,3}\w){3,}(?!\S)")
+
+
+def words_in(text: str | None) -> set[str]:
+    """A text's words in lower case, and words spelled letter by letter."""
+    text = (text or "").lower()
+    return {*text.split(), *("".join(filter(str.isalnum, m)) for m in _SPELLED.findall(text))} or {""}
 
 
 def letters(word: str) -> np.ndarray:
@@ -108,7 +117,7 @@ class Classifier:
         """The score of each text's worst word; that of no word for an empty text."""
         found = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            each = [set((t or "").lower().split()) or {""} for t in texts[at:at + TEXTS_AT_ONCE]]
+            each = [words_in(t) for t in texts[at:at + TEXTS_AT_ONCE]]
             words = set().union(*each)
             missing = words.difference(self.known)
             if missing:
@@ -164,9 +173,13 @@ def _insults(terms, toxic: int, clean: int, tried: int) -> list[str]:
 
 
 def train_classifier(labelled: DataFrame, limit: float = 0.3, max_texts: int = 20_000, max_words: int = 20_000) -> Classifier:
-    """A classifier from ``doc_id, text, toxic``: from ``max_texts`` texts and ``max_words`` of their harmless words at most."""
+    """A classifier from ``doc_id, text, toxic``: from about ``max_texts`` texts and ``max_words`` of their harmless words at most."""
     texts = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    toxic, total = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    sums = [F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")]
+    toxic, total = texts.agg(*sums).first()
+    if total > max_texts:
+        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(total)) < max_texts)
+        toxic, total = texts.agg(*sums).first()
     counts = _term_counts(texts).persist()
     tried = max(counts.count(), 1)
     telling = counts.where("toxic >= 3 and toxic > 4 * clean").orderBy(F.desc("toxic"), "term", "whole").limit(max_words).toPandas()

@@ -34,6 +34,10 @@ def test_held_out_accuracy_and_odd_rows(spark):
     found = {r.doc.doc_id: r.score for r in score_toxicity(docs, model).collect()}
     held_out = rows[600:]
     assert sum((found[i] >= 0.3) == bool(x) for i, _, x in held_out) >= 0.97 * len(held_out)
+    spelled = spark.createDataFrame([(1, "mi ka s n a r k w i t na"), (2, "mi ka b-l-o-r-g-f-a-c-e na"), (3, "mi a ka o na e mi"), (4, "k a m i t e l")], "doc_id long, text string")
+    assert [r.score >= 0.3 for r in score_toxicity(spelled, model).orderBy("doc.doc_id").collect()] == [True, True, False, False]
+    small = train_classifier(labelled_texts(docs, labels, F.col("doc_id") < 600), max_texts=300)
+    assert small.score(small.margins(["you snarkwit"])[0]) >= 0.3
     odd = spark.createDataFrame([(1, None), (1, None), (None, ""), (2, "you SNARK-WIT!"), (3, "mi " * 50_000)], "doc_id long, text string")
     scores = [r.score for r in score_toxicity(odd, model).collect()]
     assert len(scores) == 5 and [s >= 0.3 for s in scores] == [False, False, False, True, False]
