@@ -470,6 +470,7 @@ def unified_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     root = out_dir or work_path(spark, "unified_ratings")
     rows = unified.all_ratings(_ratings(spark, tables_dir), incremental_export_load(spark, tables_dir, f"{root}/files"),
                                stream_rating_ingest(spark, tables_dir, f"{root}/stream"))
+    rows = _write_and_read(rows, f"{root}/all/run-{uuid.uuid4().hex[:12]}")  # read by both outputs
     tables = TableSet(spark, f"{root}/unified")
     tables.commit(replace={"ratings": unified.current_ratings(rows), "quarantine": unified.rejected_ratings(rows)})
     return tables.read("ratings")
@@ -487,7 +488,8 @@ def refresh_reports_from_files(spark: SparkSession, tables_dir: str, min_count:
     tables = TableSet(spark, f"{root}/reports")
     tables.commit(replace={"movies": loading.latest_movie_catalogue(_movies(spark, tables_dir), drops.rows),
                            "movie_quarantine": drops.quarantine})
-    facts = _ratings(spark, tables_dir).select("movieId", "rating").unionByName(loaded.select("movieId", "rating"))
+    columns = ["userId", "movieId", "rating", "timestamp"]
+    facts = _write_and_read(_ratings(spark, tables_dir).select(columns).unionByName(loaded.select(columns)), f"{root}/rating_table/run-{uuid.uuid4().hex[:12]}")
     tables.commit(replace={"movie_stats": reports.movie_rating_stats(facts)})
     tables.commit(replace={"reports": publishing.report_rows(tables.read("movies"), tables.read("movie_stats"), min_count, k)})
     return tables.read("reports")

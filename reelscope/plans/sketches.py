@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.scores import epoch_month, is_valid_time, valid_score
+from reelscope.operators.expand import expand_copies
 from reelscope.session import cut_lineage
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
@@ -109,26 +110,29 @@ def stratified_rating_sample(ratings: DataFrame, fraction: float = 0.1, seed: in
                              stratum_rows: int = 100000) -> DataFrame:
     """A sample keeping round(fraction * n) rows of every movie's n rows (null movieId is one stratum).
 
-    Rows are ordered by a seeded hash of their columns; identical rows are interchangeable. Strata larger than ``stratum_rows`` are
+    Identical rows are counted first and drawn by number, so that no task gathers the copies of a row. The others are
+    ordered by a seeded hash of their columns. Strata larger than ``stratum_rows`` are
     split into sub-strata; each sub-stratum's quota is the difference of the
     rounded running totals, so quotas add up to exactly round(fraction * n).
     The same seed and input give the same rows, however the files are split.
     """
-    keyed = ratings.select(*RATING_COLUMNS, F.xxhash64(F.lit(seed), *RATING_COLUMNS).alias("_u"),
-                           (F.pmod(F.xxhash64(F.lit(seed + 1), *RATING_COLUMNS), F.lit(1 << 40)) / (1 << 40)).alias("_v"))
+    keyed = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).select(
+        "*", F.xxhash64(F.lit(seed), *RATING_COLUMNS).alias("_u"),
+        (F.pmod(F.xxhash64(F.lit(seed + 1), *RATING_COLUMNS), F.lit(1 << 40)) / (1 << 40)).alias("_v"))
     sizes = keyed.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
     parts = sizes.select(F.col("movieId").alias("_pm"),
                          F.greatest(F.lit(1), F.ceil(F.col("_n") / stratum_rows)).cast("long").alias("_s"))
     keyed = (keyed.join(parts, F.col("movieId").eqNullSafe(F.col("_pm")))
              .withColumn("_sub", F.floor(F.col("_v") * F.col("_s")).cast("long"))
              .drop("_pm", "_s", "_v"))
-    counts = keyed.groupBy("movieId", "_sub").agg(F.count(F.lit(1)).alias("_c"))
+    counts = keyed.groupBy("movieId", "_sub").agg(F.sum("_copies").alias("_c"))
     running = Window.partitionBy("movieId").orderBy("_sub").rowsBetween(Window.unboundedPreceding, 0)
     quotas = (counts.withColumn("_cum", F.sum("_c").over(running))
               .select(F.col("movieId").alias("_qm"), F.col("_sub").alias("_qs"),
                       (F.round(F.col("_cum") * fraction) - F.round((F.col("_cum") - F.col("_c")) * fraction))
                       .alias("_q")))
     joined = keyed.join(quotas, F.col("movieId").eqNullSafe(F.col("_qm")) & (F.col("_sub") == F.col("_qs")))
-    order = Window.partitionBy("movieId", "_sub").orderBy("_u")
-    return (joined.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.col("_q"))
-            .select(*RATING_COLUMNS))
+    before = F.sum("_copies").over(Window.partitionBy("movieId", "_sub").orderBy("_u", *RATING_COLUMNS)
+                                   .rowsBetween(Window.unboundedPreceding, 0)) - F.col("_copies")
+    drawn = joined.withColumn("_drawn", F.least(F.col("_copies"), F.col("_q") - before).cast("long"))
+    return expand_copies(drawn, "_drawn").select(*RATING_COLUMNS)

@@ -63,6 +63,8 @@ def test_failed_check_leaves_tables_unchanged(spark, scratch_dir):
     with pytest.raises(ConstraintViolation) as err:
         publishing.publish(tables, stored, batches, NOW)
     assert {v["key"] for v in err.value.violations} == {"2"}
+    listed = spark.read.parquet(err.value.path)
+    assert listed.count() == err.value.count and {r.key for r in listed.collect()} == {"2"}
     assert tables.version() == 0 and tables.read("best_rated") is None
 
 

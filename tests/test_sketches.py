@@ -88,3 +88,12 @@ def test_sample_does_not_depend_on_the_files(spark):
     first = sketches.stratified_rating_sample(ratings.coalesce(1), stratum_rows=50).collect()
     second = sketches.stratified_rating_sample(ratings.repartition(7), stratum_rows=50).collect()
     assert sorted(first) == sorted(second) and len(first) == 100
+
+
+def test_sample_of_a_row_with_very_many_copies(spark):
+    # Made-up ratings: one row stands there a hundred thousand times.
+    ratings = spark.range(100_000).selectExpr("1L AS userId", "7L AS movieId", "'4.0' AS rating", "5L AS timestamp").unionByName(
+        spark.range(1000).selectExpr("id AS userId", "7L AS movieId", "'3.0' AS rating", "id AS timestamp"))
+    found = sketches.stratified_rating_sample(ratings, stratum_rows=300)
+    assert found.count() == 10_100
+    assert 0 < found.where("rating = '3.0'").count() < 300
