@@ -12,6 +12,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.plans import (
     activity,
@@ -20,11 +21,14 @@ from reelscope.plans import (
     history,
     loading,
     lookalikes,
+    new_releases,
     publishing,
     quality,
     rankings,
     recommend,
+    report_history,
     reports,
+    resent_files,
     similarity,
     sketches,
     sql_reports,
@@ -34,7 +38,7 @@ from reelscope.plans import (
 )
 from reelscope.session import cut_lineage, work_path
 from reelscope.sinks.versioned import TableSet
-from reelscope.sources.landing import load_movie_lines, load_rating_lines
+from reelscope.sources.landing import drop_date, load_movie_lines, load_rating_lines
 from reelscope.sources.tables import read_table
 from reelscope.streaming.queries import stream_rating_ingest
 
@@ -504,6 +508,29 @@ def rating_as_catalogued(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _write_and_read(unified.rating_as_catalogued(current, history), path)
 
 
+def backfill_reports(spark: SparkSession, tables_dir: str, dates: list[str] | None = None, min_count: int = reports.DEFAULT_MIN_COUNT,
+                     k: int = reports.DEFAULT_K, out_dir: str | None = None) -> DataFrame:
+    """The three reports as the nightly job would have given them after each drop date, written to a table by date.
+
+    ``dates`` limits the run to some drop dates (None: all, one for each day with files). Rerunning with the same
+    ``out_dir`` replaces only the dates of the run; the whole table is returned.
+    """
+    path = f"{out_dir or work_path(spark, 'backfill_reports')}/report_history"
+    lines = _lines(spark, tables_dir)
+    landed = lines.select(drop_date("file").alias("drop_date")).where("drop_date != ''").distinct()
+    days = sorted(r.drop_date for r in (landed if dates is None else landed.where(F.col("drop_date").isin(dates))).collect())
+    loaded = load_rating_lines(lines).rows.dropDuplicates(["file", "line_no"])  # a path delivered twice counts once
+    states = cut_lineage(report_history.movie_states(_movies(spark, tables_dir), _ratings(spark, tables_dir), load_movie_lines(lines).rows, loaded))
+    rows = report_history.report_history(states, days, min_count, k)
+    rows.repartition("drop_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("drop_date").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def resent_landing_files(spark: SparkSession, tables_dir: str, min_share: float = 0.8) -> DataFrame:
+    """Landed files that repeat most of an earlier file's lines under another path."""
+    return resent_files.resent_landing_files(_lines(spark, tables_dir), min_share)
+
+
 # --- tastes of the viewer panel ---------------------------------------------
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,6 +554,14 @@ def panel_top_n_recommendations(spark: SparkSession, tables_dir: str, n: int = 1
     return personal
 
 
+def new_release_picks(spark: SparkSession, tables_dir: str, k: int = reports.DEFAULT_K, out_dir: str | None = None) -> DataFrame:
+    """Newly delivered movies that suit each panel viewer's taste in genres, written to a table."""
+    movies = _movies(spark, tables_dir)
+    catalogue = loading.latest_movie_catalogue(movies, load_movie_lines(_lines(spark, tables_dir)).rows)
+    picks = new_releases.new_release_picks(new_releases.viewer_tastes(_panel(spark, tables_dir), movies), new_releases.new_movies(movies, catalogue), k)
+    return _write_and_read(picks, f"{out_dir or work_path(spark, 'new_release_picks')}/picks/run-{uuid.uuid4().hex[:12]}")
+
+
 def movies_liked_together(spark: SparkSession, tables_dir: str, min_viewers: int = 20) -> DataFrame:
     """Sets of three or more movies that at least ``min_viewers`` panel viewers like as a whole."""
     return tastes.movies_liked_together(_panel(spark, tables_dir), min_viewers)
