@@ -32,7 +32,7 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, shuffled and written as 16 shards of equal length."""
     docs = read_table(spark, tables_dir, "documents")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    shuffled = sharding.shuffle_into_shards(docs, F.struct("doc_id", "text"), size, shards=16)
+    shuffled = sharding.shuffle_into_shards(docs, size, shards=16)
     written = sharding.write_shards(shuffled, work_path(spark, "shards"))
     text = F.coalesce("row.text", F.lit(""))
     return written.select("row.doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
