@@ -56,6 +56,11 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_version(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as a new version into a folder of its own under ``table``, and return it; earlier versions stay."""
+    return _write_and_read(df, f"{table}/run-{uuid.uuid4().hex[:12]}")
+
+
 def best_rated_items(spark: SparkSession, tables_dir: str,
                      min_count: int = reports.DEFAULT_MIN_COUNT,
                      k: int = reports.DEFAULT_K) -> DataFrame:
@@ -251,17 +256,17 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_movie_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed catalogue rows from the landing CSV files; bad lines go to quarantine."""
     loaded = load_movie_lines(_lines(spark, tables_dir))
-    tables = TableSet(spark, out_dir or work_path(spark, "load_movie_export"))
-    tables.commit(replace={"movies": loaded.rows, "quarantine": loaded.quarantine})
-    return tables.read("movies")
+    root = out_dir or work_path(spark, "load_movie_export")
+    _write_version(loaded.quarantine, f"{root}/quarantine")
+    return _write_version(loaded.rows, f"{root}/movies")
 
 
 def load_rating_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rating rows from the landing CSV files; bad lines go to quarantine."""
     loaded = load_rating_lines(_lines(spark, tables_dir))
-    tables = TableSet(spark, out_dir or work_path(spark, "load_rating_export"))
-    tables.commit(replace={"ratings": loaded.rows, "quarantine": loaded.quarantine})
-    return tables.read("ratings")
+    root = out_dir or work_path(spark, "load_rating_export")
+    _write_version(loaded.quarantine, f"{root}/quarantine")
+    return _write_version(loaded.rows, f"{root}/ratings")
 
 
 def incremental_export_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -270,22 +275,14 @@ def incremental_export_load(spark: SparkSession, tables_dir: str, out_dir: str |
 
     Rerunning with the same ``out_dir`` skips every path already loaded.
     """
-    tables = TableSet(spark, out_dir or work_path(spark, "incremental_export_load"))
-    loading.incremental_rating_load(_lines(spark, tables_dir), tables, drops)
-    loaded = tables.read("ratings")
-    if loaded is None:
-        return spark.createDataFrame([], "file string, line_no bigint, userId bigint, movieId bigint, "
-                                         "rating string, timestamp bigint")
-    return loaded.select(*loading.LOADED_COLUMNS)
+    return loading.incremental_rating_load(_lines(spark, tables_dir), out_dir or work_path(spark, "incremental_export_load"), drops)
 
 
 def latest_movie_catalogue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalogue merged with every loaded catalogue drop, written as a new table version."""
     drops = load_movie_lines(_lines(spark, tables_dir)).rows
     merged = loading.latest_movie_catalogue(_movies(spark, tables_dir), drops)
-    tables = TableSet(spark, out_dir or work_path(spark, "latest_movie_catalogue"))
-    tables.commit(replace={"movies": merged})
-    return tables.read("movies")
+    return _write_version(merged, f"{out_dir or work_path(spark, 'latest_movie_catalogue')}/movies")
 
 
 # --- publishing -----------------------------------------------------------
@@ -460,10 +457,9 @@ def duplicate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalogue_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every version of each movie's title and genres over the catalogue drops, written as a new table version."""
-    tables = TableSet(spark, out_dir or work_path(spark, "catalogue_history"))
     drops = load_movie_lines(_lines(spark, tables_dir)).rows
-    tables.commit(replace={"history": unified.catalogue_history(_movies(spark, tables_dir), drops)})
-    return tables.read("history")
+    versions = unified.catalogue_history(_movies(spark, tables_dir), drops)
+    return _write_version(versions, f"{out_dir or work_path(spark, 'catalogue_history')}/history")
 
 
 def unified_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -474,10 +470,9 @@ def unified_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     root = out_dir or work_path(spark, "unified_ratings")
     rows = unified.all_ratings(_ratings(spark, tables_dir), incremental_export_load(spark, tables_dir, f"{root}/files"),
                                stream_rating_ingest(spark, tables_dir, f"{root}/stream"))
-    rows = _write_and_read(rows, f"{root}/all/run-{uuid.uuid4().hex[:12]}")  # read by both outputs
-    tables = TableSet(spark, f"{root}/unified")
-    tables.commit(replace={"ratings": unified.current_ratings(rows), "quarantine": unified.rejected_ratings(rows)})
-    return tables.read("ratings")
+    rows = _write_version(rows, f"{root}/all")  # read by both outputs
+    _write_version(unified.rejected_ratings(rows), f"{root}/quarantine")
+    return _write_version(unified.current_ratings(rows), f"{root}/ratings")
 
 
 def refresh_reports_from_files(spark: SparkSession, tables_dir: str, min_count: int = reports.DEFAULT_MIN_COUNT,
@@ -487,16 +482,14 @@ def refresh_reports_from_files(spark: SparkSession, tables_dir: str, min_count:
     Rerunning with the same ``out_dir`` loads only files that it has not loaded yet.
     """
     root = out_dir or work_path(spark, "refresh_reports_from_files")
-    loaded = incremental_export_load(spark, tables_dir, f"{root}/ratings")
+    loaded = incremental_export_load(spark, tables_dir, f"{root}/files")
     drops = load_movie_lines(_lines(spark, tables_dir))
-    tables = TableSet(spark, f"{root}/reports")
-    tables.commit(replace={"movies": loading.latest_movie_catalogue(_movies(spark, tables_dir), drops.rows),
-                           "movie_quarantine": drops.quarantine})
+    _write_version(drops.quarantine, f"{root}/movie_quarantine")
+    movies = _write_version(loading.latest_movie_catalogue(_movies(spark, tables_dir), drops.rows), f"{root}/movies")
     columns = ["userId", "movieId", "rating", "timestamp"]
-    facts = _write_and_read(_ratings(spark, tables_dir).select(columns).unionByName(loaded.select(columns)), f"{root}/rating_table/run-{uuid.uuid4().hex[:12]}")
-    tables.commit(replace={"movie_stats": reports.movie_rating_stats(facts)})
-    tables.commit(replace={"reports": publishing.report_rows(tables.read("movies"), tables.read("movie_stats"), min_count, k)})
-    return tables.read("reports")
+    facts = _write_version(_ratings(spark, tables_dir).select(columns).unionByName(loaded.select(columns)), f"{root}/ratings")
+    stats = _write_version(reports.movie_rating_stats(facts), f"{root}/movie_stats")
+    return _write_version(publishing.report_rows(movies, stats, min_count, k), f"{root}/reports")
 
 
 def rating_as_catalogued(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -504,8 +497,7 @@ def rating_as_catalogued(spark: SparkSession, tables_dir: str, out_dir: str | No
     root = out_dir or work_path(spark, "rating_as_catalogued")
     current = unified_ratings(spark, tables_dir, f"{root}/ratings")
     history = catalogue_history(spark, tables_dir, f"{root}/catalogue")
-    path = f"{root}/catalogued/run-{uuid.uuid4().hex[:12]}"
-    return _write_and_read(unified.rating_as_catalogued(current, history), path)
+    return _write_version(unified.rating_as_catalogued(current, history), f"{root}/catalogued")
 
 
 def backfill_reports(spark: SparkSession, tables_dir: str, dates: list[str] | None = None, min_count: int = reports.DEFAULT_MIN_COUNT,
@@ -559,7 +551,7 @@ def new_release_picks(spark: SparkSession, tables_dir: str, k: int = reports.DEF
     movies = _movies(spark, tables_dir)
     catalogue = loading.latest_movie_catalogue(movies, load_movie_lines(_lines(spark, tables_dir)).rows)
     picks = new_releases.new_release_picks(new_releases.viewer_tastes(_panel(spark, tables_dir), movies), new_releases.new_movies(movies, catalogue), k)
-    return _write_and_read(picks, f"{out_dir or work_path(spark, 'new_release_picks')}/picks/run-{uuid.uuid4().hex[:12]}")
+    return _write_version(picks, f"{out_dir or work_path(spark, 'new_release_picks')}/picks")
 
 
 def movies_liked_together(spark: SparkSession, tables_dir: str, min_viewers: int = 20) -> DataFrame:

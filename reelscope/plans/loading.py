@@ -1,22 +1,33 @@
 """Loading landing-area drops: typed loads, the incremental rating load and the catalogue merge.
 
-The incremental load keeps, in one table set, the loaded rating rows, the
-quarantined lines and the list of loaded file paths. A run appends all pending
-drops in one commit that holds their rows and the file list together, so a run stopped at
-any point loaded either all of its files or none, and a rerun
-skips every path already listed. The work of a run is proportional to the new
-drops, not to the table.
+The incremental load keeps a table of rating rows and one of quarantined lines, both partitioned by the path of the
+landed file. A path is loaded once its partition of ratings is there. Spark moves a partition into place whole, and a
+file's quarantined lines are written before its ratings. So a run stopped at any point leaves each file loaded or not
+loaded, and the next run loads the rest. The work of a run is proportional to the new drops, not to the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.sinks.versioned import TableSet
+from reelscope.session import cut_lineage
 from reelscope.sources.landing import drop_date, file_name, load_rating_lines
 
 LOADED_COLUMNS = ["file", "line_no", "userId", "movieId", "rating", "timestamp"]
+LOADED_SCHEMA = "line_no long, userId long, movieId long, rating string, timestamp long, file string"
+
+
+def write_by_file(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` into the partitions of their files; other files keep theirs. A large file is written by several tasks."""
+    (rows.repartitionByRange("file", "line_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file").parquet(path))
+
+
+def loaded_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The rating rows loaded into the folder ``root`` so far."""
+    spark.createDataFrame([], LOADED_SCHEMA).write.mode("append").partitionBy("file").parquet(f"{root}/ratings")  # makes a missing table
+    return spark.read.schema(LOADED_SCHEMA).parquet(f"{root}/ratings").select(*LOADED_COLUMNS)
 
 
 def pending_rating_files(lines: DataFrame, loaded_files: DataFrame | None) -> DataFrame:
@@ -28,28 +39,23 @@ def pending_rating_files(lines: DataFrame, loaded_files: DataFrame | None) -> Da
     return files
 
 
-def incremental_rating_load(lines: DataFrame, tables: TableSet, drops: list[str] | None = None) -> int:
-    """Load all pending rating drops in one pass over the lines and one commit; returns drops loaded.
+def incremental_rating_load(lines: DataFrame, root: str, drops: list[str] | None = None) -> DataFrame:
+    """Load all pending rating files into the folder ``root`` and return all rows loaded so far.
 
     ``drops`` limits the run to those drop dates (None: every pending drop).
-    A path delivered twice counts once: its lines are keyed by (file, line_no).
+    A path delivered twice counts once: its lines are keyed by (file, line_no). Files without a loadable line are
+    looked at again by each run.
     """
-    pending = pending_rating_files(lines, tables.read("loaded_files"))
+    spark = lines.sparkSession
+    pending = pending_rating_files(lines, loaded_ratings(spark, root).select("file").distinct())
     if drops is not None:
         pending = pending.where(F.col("drop").isin(drops))
-    pending = pending.persist()
-    found = pending.select("drop").distinct().count()
-    if found:
-        new_lines = lines.join(pending.select("file"), "file", "left_semi").persist()
-        loaded = load_rating_lines(new_lines)
-        tables.commit(append={
-            "ratings": loaded.rows.dropDuplicates(["file", "line_no"]).select(*LOADED_COLUMNS),
-            "quarantine": loaded.quarantine.dropDuplicates(["file", "line_no", "reason"]),
-            "loaded_files": pending.withColumn("loaded_at", F.current_timestamp()),
-        })
-        new_lines.unpersist()
-    pending.unpersist()
-    return found
+    pending = cut_lineage(pending)
+    if not pending.isEmpty():
+        loaded = load_rating_lines(lines.join(pending.select("file"), "file", "left_semi"))
+        write_by_file(loaded.quarantine.dropDuplicates(["file", "line_no", "reason"]), f"{root}/quarantine")
+        write_by_file(loaded.rows.dropDuplicates(["file", "line_no"]).select(*LOADED_COLUMNS), f"{root}/ratings")
+    return loaded_ratings(spark, root)
 
 
 def latest_movie_catalogue(movies: DataFrame, export_rows: DataFrame) -> DataFrame:

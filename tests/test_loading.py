@@ -11,7 +11,6 @@ import pytest
 
 from reelscope import jobs
 from reelscope.plans import loading
-from reelscope.sinks.versioned import TableSet
 from reelscope.sources.landing import load_movie_lines, load_rating_lines
 from tests.conftest import assert_same_rows, data_root, duckdb_frame
 
@@ -97,30 +96,33 @@ def test_incremental_load_is_the_same_however_run(spark, scratch_dir):
     assert a == sorted(tuple(r) for r in direct.collect())
 
 
-def test_incremental_load_survives_a_stop_before_commit(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("stopped_at", ["quarantine", "ratings", "half of the files"])
+def test_incremental_load_survives_a_stop(spark, scratch_dir, monkeypatch, stopped_at):
     tables_dir = os.path.join(data_root(), "sf0.01")
     root = f"{scratch_dir}/stopped"
-    original = TableSet.commit
-    calls = {"n": 0}
-
-    def stop_on_second(self, replace=None, append=None):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            for name, df in (append or {}).items():
-                self._write(name, 99, df)
-            raise RuntimeError("stopped")
-        return original(self, replace, append)
-
-    monkeypatch.setattr(TableSet, "commit", stop_on_second)
     first = spark.read.parquet(f"{tables_dir}/export_lines.parquet").selectExpr(
         "min(regexp_extract(file, 'landing/([^/]+)/', 1))").first()[0]
-    assert jobs.incremental_export_load(spark, tables_dir, out_dir=root, drops=[first]).count()
+    before = jobs.incremental_export_load(spark, tables_dir, out_dir=root, drops=[first]).count()
+    write = loading.write_by_file
+
+    def stop(rows, path):
+        if path.endswith("/ratings") and stopped_at == "half of the files":
+            write(rows.where("file < 'landing/2026-11-15'"), path)
+        if path.endswith("/ratings") or stopped_at == "quarantine":
+            raise RuntimeError("stopped")
+        write(rows, path)
+
+    monkeypatch.setattr(loading, "write_by_file", stop)
     with pytest.raises(RuntimeError):
         jobs.incremental_export_load(spark, tables_dir, out_dir=root)
-    monkeypatch.setattr(TableSet, "commit", original)
+    monkeypatch.setattr(loading, "write_by_file", write)
+    left = loading.loaded_ratings(spark, root).count()
+    assert 0 < before < left if stopped_at == "half of the files" else 0 < before == left
     restarted = jobs.incremental_export_load(spark, tables_dir, out_dir=root)
     fresh = jobs.incremental_export_load(spark, tables_dir, out_dir=f"{scratch_dir}/fresh")
     assert sorted(tuple(r) for r in restarted.collect()) == sorted(tuple(r) for r in fresh.collect())
+    quarantined = [sorted(map(repr, spark.read.parquet(f"{folder}/quarantine").collect())) for folder in (root, f"{scratch_dir}/fresh")]
+    assert quarantined[0] == quarantined[1] and quarantined[0]
 
 
 def test_latest_catalogue_last_version_wins(spark, landing):
