@@ -63,7 +63,8 @@ def copied_rating_histories(ratings: DataFrame, min_ratings: int = 20, min_liken
     """
     token = F.col("movieId") * 16 + (F.col("_s") * 2).cast("int")  # scores are halves up to 5
     scored = (latest_rating_per_pair(ratings).select("userId", "movieId", valid_score("rating").alias("_s"))
-              .where(F.col("_s").isNotNull()).select("userId", token.alias("token")))
+              .where(F.col("_s").isNotNull()).select("userId", token.alias("token"))
+              .repartition("userId"))  # hashes are then taken where they are needed; partial ones outweigh the ratings
     least = [F.min(F.xxhash64(F.lit(i), "token")) for i in range(BANDS * ROWS)]
     bands = F.array(*(F.xxhash64(F.lit(b), *least[b * ROWS:(b + 1) * ROWS]) for b in range(BANDS)))
     users = scored.groupBy("userId").agg(F.sort_array(F.collect_list("token")).alias("tokens"), bands.alias("bands")).where(F.size("tokens") >= min_ratings)
