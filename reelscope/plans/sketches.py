@@ -115,24 +115,28 @@ def stratified_rating_sample(ratings: DataFrame, fraction: float = 0.1, seed: in
     split into sub-strata; each sub-stratum's quota is the difference of the
     rounded running totals, so quotas add up to exactly round(fraction * n).
     The same seed and input give the same rows, however the files are split.
+
+    Only large strata need a table of their sub-strata, which is small, so that the rows are shuffled twice:
+    to count copies and to draw.
     """
-    keyed = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).select(
-        "*", F.xxhash64(F.lit(seed), *RATING_COLUMNS).alias("_u"),
-        (F.pmod(F.xxhash64(F.lit(seed + 1), *RATING_COLUMNS), F.lit(1 << 40)) / (1 << 40)).alias("_v"))
-    sizes = keyed.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
-    parts = sizes.select(F.col("movieId").alias("_pm"),
-                         F.greatest(F.lit(1), F.ceil(F.col("_n") / stratum_rows)).cast("long").alias("_s"))
-    keyed = (keyed.join(parts, F.col("movieId").eqNullSafe(F.col("_pm")))
-             .withColumn("_sub", F.floor(F.col("_v") * F.col("_s")).cast("long"))
-             .drop("_pm", "_s", "_v"))
-    counts = keyed.groupBy("movieId", "_sub").agg(F.sum("_copies").alias("_c"))
-    running = Window.partitionBy("movieId").orderBy("_sub").rowsBetween(Window.unboundedPreceding, 0)
-    quotas = (counts.withColumn("_cum", F.sum("_c").over(running))
-              .select(F.col("movieId").alias("_qm"), F.col("_sub").alias("_qs"),
-                      (F.round(F.col("_cum") * fraction) - F.round((F.col("_cum") - F.col("_c")) * fraction))
-                      .alias("_q")))
-    joined = keyed.join(quotas, F.col("movieId").eqNullSafe(F.col("_qm")) & (F.col("_sub") == F.col("_qs")))
-    before = F.sum("_copies").over(Window.partitionBy("movieId", "_sub").orderBy("_u", *RATING_COLUMNS)
-                                   .rowsBetween(Window.unboundedPreceding, 0)) - F.col("_copies")
-    drawn = joined.withColumn("_drawn", F.least(F.col("_copies"), F.col("_q") - before).cast("long"))
-    return expand_copies(drawn, "_drawn").select(*RATING_COLUMNS)
+    sizes = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > stratum_rows)
+    large = F.broadcast(cut_lineage(sizes.select(F.col("movieId").alias("_pm"), F.ceil(F.col("_n") / stratum_rows).cast("long").alias("_s"))))
+    spot = F.pmod(F.xxhash64(F.lit(seed + 1), *RATING_COLUMNS), F.lit(1 << 40)) / (1 << 40)
+
+    def split(rows: DataFrame, how: str) -> DataFrame:
+        return (rows.join(large, F.col("movieId").eqNullSafe(F.col("_pm")), how)
+                .withColumn("_sub", F.when(F.col("_s").isNotNull(), F.floor(spot * F.col("_s"))).otherwise(F.lit(0)).cast("long")).drop("_pm", "_s"))
+
+    counts = split(ratings, "inner").groupBy("movieId", "_sub").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy("movieId").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col("movieId").alias("_qm"), F.col("_sub").alias("_qs"), F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_from"))
+    counted = split(ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")), "left")
+    placed = (counted.repartition("movieId", "_sub").withColumn("_u", F.xxhash64(F.lit(seed), *RATING_COLUMNS))
+              .join(F.broadcast(starts), F.col("movieId").eqNullSafe(F.col("_qm")) & (F.col("_sub") == F.col("_qs")), "left")
+              .withColumn("_from", F.coalesce("_from", F.lit(0))))
+    stratum = Window.partitionBy("movieId", "_sub")
+    end = F.col("_from") + F.sum("_copies").over(stratum)
+    quota = F.round(end * fraction) - F.round(F.col("_from") * fraction)
+    before = F.sum("_copies").over(stratum.orderBy("_u", *RATING_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_copies")
+    drawn = placed.withColumn("_drawn", F.least(F.col("_copies"), quota - before).cast("long"))
+    return expand_copies(drawn.select(*RATING_COLUMNS, "_drawn"), "_drawn").select(*RATING_COLUMNS)
