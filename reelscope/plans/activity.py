@@ -120,17 +120,15 @@ def genre_yearly_average(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def user_genre_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per rater and tag: (rating, tag) pairs and their mean valid score.
 
-    Ratings collapse to one row per (user, movie) first; the join to tags is
-    then keyed by movie, with adaptive execution splitting a hot movie.
+    Ratings meet their movie's genres, go to their user, and only there become
+    one row per tag. So a task sums into one row per user and tag that it holds,
+    and never keeps one per user and movie, of which there are almost as many as ratings.
     """
-    per_pair = (ratings.where(F.col("movieId").isNotNull())
-                .select("userId", "movieId", valid_score("rating").alias("_v"))
-                .groupBy("userId", "movieId")
-                .agg(F.count(F.lit(1)).alias("_rows"), F.count("_v").alias("_n"), F.sum("_v").alias("_s")))
-    tags = explode_tags(movies.select("movieId", "genres"), "genres", "tag")
-    return (per_pair.join(tags, "movieId")
+    scored = ratings.where(F.col("movieId").isNotNull()).select("userId", "movieId", valid_score("rating").alias("_v"))
+    by_user = scored.join(movies.select("movieId", "genres"), "movieId").select("userId", "genres", "_v").repartition("userId")
+    return (explode_tags(by_user, "genres", "tag")
             .groupBy("userId", F.col("tag").alias("genres"))
-            .agg(F.sum("_rows").alias("pairs"), F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
+            .agg(F.count(F.lit(1)).alias("pairs"), F.count("_v").alias("_n"), F.sum("_v").alias("_s"))
             .select("userId", "genres", "pairs", mean_of("_s", "_n").alias("avgScore")))
 
 
