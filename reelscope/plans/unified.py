@@ -33,13 +33,18 @@ def rejected_ratings(rows: DataFrame) -> DataFrame:
 def current_ratings(rows: DataFrame) -> DataFrame:
     """The current clean rating of each user and movie, and how many clean ones there are.
 
-    The latest wins, then the higher score, then the preferred source.
+    The latest wins, then the higher score, then the preferred source. All three are packed into one number, whose
+    maximum Spark keeps in a hash table; for a struct with text it would sort all ratings, before and after the shuffle.
     """
     clean = rows.where(F.col("movieId").isNotNull() & valid_score("rating").isNotNull() & is_valid_time("timestamp"))
-    preference = -F.array_position(F.array(*map(F.lit, SOURCES)), F.col("source"))
-    best = F.max(F.struct("timestamp", valid_score("rating").alias("score"), preference.alias("preference"), "source"))
-    return (clean.groupBy("userId", "movieId").agg(best.alias("_w"), F.count(F.lit(1)).alias("versions"))
-            .select("userId", "movieId", "_w.score", epoch_timestamp("_w.timestamp").alias("rated_at"), "_w.source", "versions"))
+    sources = F.array(*map(F.lit, reversed(SOURCES)))
+    # From the lowest bit: 2 for the source, 4 for the score in halves (1 to 10), and the seconds.
+    packed = (F.col("timestamp") * 64 + (valid_score("rating") * 2).cast("long") * 4 + F.array_position(sources, F.col("source")))
+    best = (clean.select("userId", "movieId", packed.alias("_w")).repartition("userId", "movieId")
+            .groupBy("userId", "movieId").agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("versions")))
+    return best.select("userId", "movieId", (F.shiftright("_w", 2).bitwiseAND(F.lit(15)) / 2).alias("score"),
+                       epoch_timestamp(F.shiftright("_w", 6)).alias("rated_at"),
+                       F.element_at(sources, F.col("_w").bitwiseAND(F.lit(3)).cast("int")).alias("source"), "versions")
 
 
 def catalogue_history(movies: DataFrame, export_rows: DataFrame) -> DataFrame:
