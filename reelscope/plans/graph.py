@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.operators.graph import connected_components
+from reelscope.operators.links import pack_links, pass_back, solve
 from reelscope.session import cut_lineage
 
 
@@ -33,27 +34,20 @@ def central_movies(ratings: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     parts, and each movie to its raters. A rating of someone who rated little else counts for more than one of
     many, and movies gain by sharing raters with central ones. Rounds stop when all movies together move by less than ``tol``.
 
-    Both steps are combined into one round from movies to movies, and each sums up before it shuffles. Only the
-    table of movies is checkpointed in a round.
+    Both steps are combined into one from movies to movies, over links that are packed once, and the ranks solved for.
     """
-    links = cut_lineage(ratings.where(F.col("movieId").isNotNull()).select("userId", "movieId").distinct())
-    users = links.groupBy("userId").agg(F.count(F.lit(1)).alias("_rated"))
-    raters = links.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters"))
-    sized = cut_lineage(links.join(users, "userId").select("userId", "movieId", "_rated"))
-    n_movies, n_users = raters.count(), users.count()
+    links = cut_lineage(ratings.where(F.col("movieId").isNotNull()).select(
+        F.col("userId").alias("row"), F.col("movieId").alias("item"), F.lit(1.0).alias("value")).distinct())
+    raters = cut_lineage(links.groupBy("item").agg(F.count(F.lit(1)).alias("raters")))
+    n_movies, n_users = raters.count(), links.select("row").distinct().count()
     if not n_movies:
-        return raters.withColumn("centrality", F.lit(0.0))
+        return raters.select(F.col("item").alias("movieId"), "raters", F.lit(0.0).alias("centrality"))
     rest = (1 - damping) / (n_movies + n_users)
-    state = cut_lineage(raters.withColumn("rank", F.lit(1.0 / (n_movies + n_users))))
-    for _ in range(max_rounds):
-        to_users = (links.join(state.select("movieId", (F.col("rank") / F.col("raters")).alias("_part")), "movieId")
-                    .groupBy("userId").agg((F.lit(rest) + damping * F.sum("_part")).alias("_rank")))
-        to_movies = (sized.join(to_users, "userId").groupBy("movieId")
-                     .agg((F.lit(rest) + damping * F.sum(F.col("_rank") / F.col("_rated"))).alias("_new")))
-        state = cut_lineage(state.join(to_movies, "movieId").select("movieId", "raters", F.col("_new").alias("rank"), F.col("rank").alias("_old")))
-        if state.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] < tol:
-            break
-    else:
-        raise RuntimeError(f"the ranks still moved after {max_rounds} rounds")
-    total = state.agg(F.sum("rank")).first()[0]
-    return state.select("movieId", "raters", (F.col("rank") / total).alias("centrality"))
+    packed = pack_links(links, raters)
+    own = pass_back(packed, raters.select("item", F.lit(0.0).alias("known")), lambda _, rated: damping * rest / rated)
+    equations = raters.join(own, "item").select("item", F.col("raters").cast("double").alias("weight"), (F.lit(rest) + F.col("sum")).alias("total"))
+    # What the equations lack is how far the ranks would move in another round.
+    parts = solve(packed, equations, lambda total, rated: damping ** 2 * total / rated, F.sum(F.abs("total")), tol, max_rounds)
+    ranks = cut_lineage(raters.join(parts, "item").withColumn("rank", F.col("value") * F.col("raters")))
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select(F.col("item").alias("movieId"), "raters", (F.col("rank") / total).alias("centrality"))
