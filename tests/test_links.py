@@ -28,7 +28,7 @@ def test_sums_equal_a_dense_table(spark):
         u: (held[u].sum(), pytest.approx(rows[u])) for u in range(9)}
 
 
-@pytest.mark.parametrize("fit", ["graph"])
+@pytest.mark.parametrize("fit", ["graph", "recommend"])
 def test_rounds_do_not_join_all_links(spark, monkeypatch, fit):
     plans, cut = [], links.cut_lineage
 
