@@ -138,3 +138,12 @@ def test_picks_are_new_movies(spark, scratch_dir):
     movies = spark.read.parquet(f"{tables}/movies.parquet")
     assert found.count() > 0 and found.join(movies, "movieId").count() == 0
     assert found.groupBy("userId").count().where("count > 10").count() == 0
+
+
+def test_content_viewers_skip_large_sets(spark, monkeypatch):
+    met, best = [], new_releases._best_of_sets
+    monkeypatch.setattr(new_releases, "_best_of_sets", lambda tastes, sets, *rest: met.append(sets.first().tags) or best(tastes, sets, *rest))
+    releases = spark.createDataFrame([(1, "a", ["A"]), (2, "b", ["A"]), (3, "c", ["A", "B"]), (4, "d", ["A", "B", "C"])], "movieId long, title string, tags array<string>")
+    tastes = spark.createDataFrame([(7, {"A": 1.0, "B": 0.5})], "userId long, tastes map<string,double>")
+    assert [tuple(r) for r in new_releases.new_release_picks(tastes, releases, 2).collect()] == [(7, 1, 1, "a", 1.0), (7, 2, 2, "b", 1.0)]
+    assert met == [["A"]]
